@@ -73,26 +73,26 @@ def combined_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-rated title and year rows."""
-    ranked = ranking.top_k(summary_rows(spark, data_dir), ranking.TOP_RATED_ORDER, 10)
+    ranked = ranking.top_k(summary_rows(spark, data_dir), ranking.top_rated_order(), 10)
     return ranked.select("rank", *summary.SUMMARY_COLUMNS)
 
 
 def most_voted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten title and year rows with the most votes."""
-    ranked = ranking.top_k(summary_rows(spark, data_dir), ranking.MOST_VOTED_ORDER, 10)
+    ranked = ranking.top_k(summary_rows(spark, data_dir), ranking.most_voted_order(), 10)
     return ranked.select("rank", *summary.SUMMARY_COLUMNS)
 
 
 def top_rated_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-rated title and year rows of each release decade."""
-    ranked = ranking.top_k_per_group(summary_rows(spark, data_dir), ["decade"], ranking.TOP_RATED_ORDER, 5)
+    ranked = ranking.top_k_per_group(summary_rows(spark, data_dir), ["decade"], ranking.top_rated_order(), 5)
     return ranked.select("decade", "rank", "title", "year_of_release", "avg_rating", "votes_number")
 
 
 def most_voted_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most-voted titles of each release year."""
     ranked = ranking.top_k_per_group(
-        summary_rows(spark, data_dir), ["year_of_release"], ranking.MOST_VOTED_ORDER, 3
+        summary_rows(spark, data_dir), ["year_of_release"], ranking.most_voted_order(), 3
     )
     return ranked.select("year_of_release", "rank", "title", "votes_number", "avg_rating")
 

@@ -11,7 +11,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("cinelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cinelake-test-"))
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cinelake-wh-"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 SOURCE_TABLES = ("rating_lines", "title_lines", "lake_ratings")
 
@@ -15,43 +15,61 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in SOURCE_TABLES:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+        return None if math.isnan(v) else v
     if isinstance(v, list | tuple):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, bytes | bytearray):
+        return bytes(v)
     return v
 
 
-def canonical(df: pd.DataFrame, columns) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in r) for r in df[list(columns)].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row):
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, ""))
+        elif isinstance(x, float):
+            out.append((1, round(x, 6)))
+        elif isinstance(x, dt.datetime | dt.date):
+            out.append((2, x.isoformat()))
+        else:
+            out.append((3, repr(x)))
+    return out
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, int | float) and isinstance(b, int | float) and not isinstance(a, bool):
+        return a == b
+    return a == b and type(a) is type(b)
+
+
+def canonical(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def assert_same_rows(spark_df, sql: str, folder: str) -> None:
     """The Spark DataFrame and the SQL give the same multiset of rows."""
     cols = spark_df.columns
-    got = canonical(spark_df.toPandas(), cols)
-    expected_df = duckdb_rows(sql, folder)
-    assert list(expected_df.columns) == cols, (list(expected_df.columns), cols)
-    want = canonical(expected_df, cols)
+    got = canonical(tuple(r) for r in spark_df.collect())
+    want_cols, want_rows = duckdb_rows(sql, folder)
+    assert want_cols == cols, (want_cols, cols)
+    want = canonical(want_rows)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
