@@ -35,3 +35,20 @@ def day_of(ts: Column) -> Column:
 def month_of(ts: Column) -> Column:
     """The first day of the calendar month of a zone-less timestamp."""
     return F.trunc(F.to_date(ts), "month")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+
+
+def event_time(ts: Column) -> Column:
+    """A zone-less timestamp as an instant (its wall time read as UTC).
+
+    Streaming watermarks need instants; this mapping is exact and order
+    preserving whatever the session time zone, unlike a plain cast.
+    """
+    return F.timestamp_micros(ntz_micros(ts))

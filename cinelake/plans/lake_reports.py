@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from cinelake.functions.ratings import day_of, decade, month_of
 from cinelake.operators import ranking
 from cinelake.operators.joins import join_dimension
+from cinelake.operators.upsert import upsert_latest
 from cinelake.plans.parsing import DECODED_TITLES_SQL
 from cinelake.plans.summaries import known_titles
 from cinelake.sources import lake
+from cinelake.workspace import new_run
 
 LAKE_COLUMNS = ("movie_id", "user_id", "rating", "date", "shard", "loaded_at")
 
@@ -242,3 +244,34 @@ SELECT CAST(date_trunc('month', l.date) AS DATE) AS month, t.year_of_release - t
        count(*) AS votes, avg(l.rating) AS avg_rating
 FROM lake_ratings l JOIN clean_titles t ON l.movie_id = t.movie_id
 WHERE l.date IS NOT NULL AND l.rating IS NOT NULL GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------------------
+# The current rating of each user and movie, kept as a keyed table.
+
+CURRENT_KEYS = ("user_id", "movie_id")
+# The winner is the latest load, then the latest date, then the highest rating.
+CURRENT_ORDER = ("loaded_at", "date", "rating")
+CURRENT_VALUES = ("rating", "date", "loaded_at")
+
+
+def merge_current_ratings(spark: SparkSession, table: str, rows: DataFrame, staging_root: str) -> None:
+    """Upsert lake rows into the keyed current-ratings table ``table``."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    upsert_latest(spark, table, rows, CURRENT_KEYS, CURRENT_ORDER, CURRENT_VALUES, staging_root, buckets)
+
+
+def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per user and movie, the last loaded winning, as a keyed table."""
+    run = new_run(spark, "current")
+    table = run.table("current_user_ratings")
+    merge_current_ratings(spark, table, _lake(spark, data_dir), run.child("staging"))
+    return spark.table(table).select(*CURRENT_KEYS, *CURRENT_VALUES)
+
+
+CURRENT_USER_RATINGS_SQL = """
+SELECT user_id, movie_id, w.rating, w.date, w.loaded_at FROM (
+  SELECT user_id, movie_id,
+         arg_max({'rating': rating, 'date': date, 'loaded_at': loaded_at},
+                 (loaded_at, coalesce(date, TIMESTAMP '0001-01-01'), coalesce(rating, -9223372036854775807))) AS w
+  FROM lake_ratings GROUP BY user_id, movie_id)"""
