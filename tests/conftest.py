@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -11,7 +10,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("cinelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cinelake-test-"))
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cinelake-wh-"))
@@ -20,8 +20,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
