@@ -10,11 +10,12 @@ Forward fill without a whole-file window
 A window over a whole file would run each file in one task.  Instead the lines
 are cut into chunks of ``chunk_lines`` consecutive line numbers:
 
-1. a per-chunk aggregate keeps the last header of every chunk (tiny output);
-2. a window over those chunk rows, per file, carries the last header of all
-   earlier chunks into each chunk;
-3. a window bounded to one chunk fills the headers inside it, and the carried
-   header covers the lines before the chunk's first header.
+1. an aggregate over the header lines only keeps the last header of each
+   chunk that has one (a small table);
+2. a window over those rows, per file, finds the next chunk with a header,
+   and the chunks in between are listed with the header they inherit;
+3. a window bounded to one chunk fills the headers inside it, and the
+   inherited header covers the lines before the chunk's first header.
 
 The lines are shuffled once, by (file, chunk), and no task sorts more than one
 chunk per key.  Keys never cross files: lines before a file's first header have
@@ -27,8 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import ascii_id, iso_day, shard_of, strip_white_space
+from cinelake.operators.joins import join_dimension
 
-DEFAULT_CHUNK_LINES = 1 << 16
+# Lines per chunk: small enough that even one file spreads over many tasks,
+# large enough that the per-chunk tables stay a tiny fraction of the lines.
+DEFAULT_CHUNK_LINES = 1 << 12
 
 BLANK, HEADER, DETAIL = "blank", "header", "detail"
 RATING, REJECT = "rating", "reject"
@@ -75,11 +79,27 @@ def with_block_keys(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINE
         "header", header
     )
 
-    # max() over structs compares line_no first and skips nulls: the last header.
-    per_chunk = keyed.groupBy("file_name", "chunk").agg(F.max("header").alias("last_header"))
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(
-        "file_name", "chunk", F.last("last_header", ignorenulls=True).over(earlier).alias("carried")
+    # The last header of each chunk that has one.  Only header rows reach this
+    # aggregate; max() over structs compares line_no first.
+    last_header = (
+        keyed.where(F.col("kind") == HEADER)
+        .groupBy("file_name", "chunk")
+        .agg(F.max("header").alias("last_header"))
+    )
+    last_chunk = keyed.groupBy("file_name").agg(F.max("chunk").alias("last_chunk"))
+    # Chunks after a header chunk, up to and including the next header chunk
+    # (or the file's last chunk), start inside that header's block.
+    following = Window.partitionBy("file_name").orderBy("chunk")
+    spans = join_dimension(
+        last_header.withColumn("next_chunk", F.lead("chunk").over(following)), last_chunk, "file_name"
+    )
+    first = F.col("chunk") + 1
+    last = F.coalesce(F.col("next_chunk"), F.col("last_chunk"))
+    # sequence() would count down when first > last; such spans are empty.
+    carried = spans.select(
+        "file_name",
+        F.explode(F.when(first <= last, F.sequence(first, last))).alias("chunk"),
+        F.col("last_header").alias("carried"),
     )
 
     within = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
@@ -87,7 +107,7 @@ def with_block_keys(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINE
     )
     owner = F.coalesce(F.last("header", ignorenulls=True).over(within), F.col("carried"))
     return (
-        keyed.join(carried, ["file_name", "chunk"], "inner")
+        keyed.join(carried, ["file_name", "chunk"], "left")
         .withColumn("owner", owner)
         .select(
             *[c for c in classified.columns],
@@ -108,39 +128,43 @@ def label_rating_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     ',' into a user id, a rating (both ASCII digits) and a yyyy-MM-dd date.
     """
     keyed = with_block_keys(classify_lines(lines), chunk_lines)
-    fields = F.split(F.col("text"), ",", -1)
+    # Each derived value is its own column, computed once per line.
+    typed = (
+        keyed.withColumn("_fields", F.split(F.col("text"), ",", -1))
+        .withColumn("_key_id", ascii_id(F.col("block_key")))
+        .withColumn("_n_fields", F.size("_fields"))
+        .withColumn("_user", ascii_id(F.get(F.col("_fields"), 0)))
+        .withColumn("_rating", ascii_id(F.get(F.col("_fields"), 1)))
+        .withColumn("_date", iso_day(F.get(F.col("_fields"), 2)))
+    )
     kind = F.col("kind")
     detail = kind == DETAIL
-    movie_id = ascii_id(F.col("block_key"))
-    user_id = ascii_id(F.get(fields, 0))
-    rating = ascii_id(F.get(fields, 1))
-    date = iso_day(F.get(fields, 2))
-    n_fields = F.size(fields)
-
     reason = (
-        F.when((kind == HEADER) & movie_id.isNull(), F.lit("bad_header"))
+        F.when((kind == HEADER) & F.col("_key_id").isNull(), F.lit("bad_header"))
         .when(detail & F.col("block_key").isNull(), F.lit("no_header"))
-        .when(detail & movie_id.isNull(), F.lit("bad_block"))
-        .when(detail & (n_fields != 3), F.lit("field_count"))
-        .when(detail & user_id.isNull(), F.lit("bad_user"))
-        .when(detail & rating.isNull(), F.lit("bad_rating"))
-        .when(detail & date.isNull(), F.lit("bad_date"))
+        .when(detail & F.col("_key_id").isNull(), F.lit("bad_block"))
+        .when(detail & (F.col("_n_fields") != 3), F.lit("field_count"))
+        .when(detail & F.col("_user").isNull(), F.lit("bad_user"))
+        .when(detail & F.col("_rating").isNull(), F.lit("bad_rating"))
+        .when(detail & F.col("_date").isNull(), F.lit("bad_date"))
     )
-    labelled = keyed.withColumn("reason", reason)
     outcome = (
         F.when(kind == BLANK, F.lit(BLANK))
         .when(F.col("reason").isNotNull(), F.lit(REJECT))
         .when(kind == HEADER, F.lit(HEADER))
         .otherwise(F.lit(RATING))
     )
+    labelled = typed.withColumn("reason", reason).withColumn("outcome", outcome)
     is_rating = F.col("outcome") == RATING
-    return (
-        labelled.withColumn("outcome", outcome)
-        .withColumn("shard", shard_of(F.col("file_name")))
-        .withColumn("movie_id", F.when(is_rating, movie_id))
-        .withColumn("user_id", F.when(is_rating, user_id))
-        .withColumn("rating", F.when(is_rating, rating))
-        .withColumn("date", F.when(is_rating, date))
+    return labelled.select(
+        *keyed.columns,
+        "reason",
+        "outcome",
+        shard_of(F.col("file_name")).alias("shard"),
+        F.when(is_rating, F.col("_key_id")).alias("movie_id"),
+        F.when(is_rating, F.col("_user")).alias("user_id"),
+        F.when(is_rating, F.col("_rating")).alias("rating"),
+        F.when(is_rating, F.col("_date")).alias("date"),
     )
 
 
