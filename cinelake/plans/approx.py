@@ -67,3 +67,9 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     total = rows.count()
     per_movie = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
     return per_movie.where(F.col("rows_estimate") >= F.lit(HEAVY_HITTER_SHARE * total))
+
+
+# Reference SQL (DuckDB): the exact counts this job reports.
+HEAVY_HITTER_MOVIES_SQL = """
+SELECT movie_id, count(*) AS rows_estimate FROM lake_ratings GROUP BY movie_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM lake_ratings)"""

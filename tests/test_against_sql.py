@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinelake.plans import ingest, lake_reports, parsing, quality, summaries, timeseries
+from cinelake.plans import approx, ingest, lake_reports, models, parsing, quality, sql_views, summaries, timeseries
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     (ingest.publish_datasets, ingest.PUBLISHED_COUNTS_SQL),
     (ingest.register_external_tables, ingest.EXTERNAL_TABLES_SQL),
     (ingest.title_summary_direct, ingest.TITLE_SUMMARY_DIRECT_SQL),
+    (sql_views.title_summary_sql, summaries.TITLE_SUMMARY_SQL),
+    (models.baseline_biases, models.BASELINE_BIASES_SQL),
+    (approx.approx_heavy_hitter_movies, approx.HEAVY_HITTER_MOVIES_SQL),
 ]
 
 SLOW_CASES = [
