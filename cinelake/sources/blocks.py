@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import ascii_id, iso_day, shard_of, strip_white_space
-from cinelake.operators.joins import join_dimension
 
 # Lines per chunk: small enough that even one file spreads over many tasks,
 # large enough that the per-chunk tables stay a tiny fraction of the lines.
@@ -90,9 +89,9 @@ def with_block_keys(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINE
     # Chunks after a header chunk, up to and including the next header chunk
     # (or the file's last chunk), start inside that header's block.
     following = Window.partitionBy("file_name").orderBy("chunk")
-    spans = join_dimension(
-        last_header.withColumn("next_chunk", F.lead("chunk").over(following)), last_chunk, "file_name"
-    )
+    # One row per file on the right: a small table that Spark (or adaptive
+    # execution, from runtime sizes) broadcasts without a counting pass.
+    spans = last_header.withColumn("next_chunk", F.lead("chunk").over(following)).join(last_chunk, "file_name")
     first = F.col("chunk") + 1
     last = F.coalesce(F.col("next_chunk"), F.col("last_chunk"))
     # sequence() would count down when first > last; such spans are empty.

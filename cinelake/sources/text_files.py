@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import join_dimension
 
 
 def with_file_split(text: DataFrame) -> DataFrame:
@@ -45,7 +44,9 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     offsets = splits.select(
         "file_path", "split", "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    numbered = join_dimension(tagged, offsets, ["file_path", "split"])
+    # One row per split: Spark, or adaptive execution from runtime sizes,
+    # broadcasts it when small; no counting pass over the text.
+    numbered = tagged.join(offsets, ["file_path", "split"])
     return numbered.select(
         F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1).alias("file_name"),
         (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),

@@ -112,3 +112,25 @@ def test_taste_clusters_cover_every_rater(spark):
     ).fetchall()[0][0]
     assert len(clusters) == raters == len({r.user_id for r in clusters})
     assert len({r.cluster for r in clusters}) > 1
+
+
+def test_recommendations_are_unrated_and_complete(spark):
+    from cinelake.plans import recommend
+
+    folder = data_dir("sf0.001")
+    recs = recommend.top_n_recommendations(spark, folder).collect()
+    rated = set(duckdb.sql(
+        f"SELECT DISTINCT user_id, movie_id FROM '{folder}/lake_ratings.parquet' WHERE rating IS NOT NULL"
+    ).fetchall())
+    movies = {m for _, m in rated}
+    users = {u for u, _ in rated}
+    per_user: dict = {}
+    for r in recs:
+        assert (r.user_id, r.movie_id) not in rated
+        per_user.setdefault(r.user_id, []).append(r)
+    for u in users:
+        unrated = len(movies - {m for uu, m in rated if uu == u})
+        got = sorted(per_user.get(u, []), key=lambda r: r.rank)
+        assert len(got) == min(10, unrated)
+        assert [r.rank for r in got] == list(range(1, len(got) + 1))
+        assert all(a.score >= b.score for a, b in zip(got, got[1:]))
