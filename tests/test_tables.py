@@ -48,11 +48,21 @@ def test_shard_tables_sorted_pruned_and_replaced(spark):
 
 
 def test_external_tables_leave_files_when_dropped(spark):
+    from cinelake.sinks import files, tables
+    from cinelake.sources import titles
+
     folder = data_dir("sf0.001")
-    report = {r.table_name: r for r in ingest.register_external_tables(spark, folder).collect()}
+    run = new_run(spark, "external_test")
+    ratings, _ = ingest.stage_rating_lines(spark, lake.rating_lines(spark, folder), run.child("stage"))
+    decoded = titles.decode_title_lines(lake.title_lines(spark, folder))
+    paths = files.publish_datasets(ingest.lake_datasets(ratings, decoded), run.child("lake"), "prefix")
+    names = tables.register_external_tables(spark, paths, run.database)
+    report = {r.table_name: r for r in ingest.external_table_report(spark, names).collect()}
     assert report["external_titles"].columns == "movie_id,year_of_release,title"
     assert report["external_ratings_1"].columns == "movie_id,user_id,rating,date"
-    db = [t for t in spark.catalog.listDatabases() if t.name.startswith("external_")][-1].name
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.external_titles").where("col_name = 'Location'").first()[1]
-    spark.sql(f"DROP TABLE {db}.external_titles")
-    assert spark.read.parquet(location).count() == report["external_titles"].rows
+    assert report["external_titles"].rows == decoded.count()
+    spark.sql(f"DROP TABLE {run.database}.external_titles")
+    assert spark.read.parquet(paths["titles"]).count() == report["external_titles"].rows
+    # A second registration replaces the definitions and sees the same files.
+    names = tables.register_external_tables(spark, paths, run.database)
+    assert spark.table(names[-1]).count() == report["external_titles"].rows
