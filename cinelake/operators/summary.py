@@ -22,7 +22,8 @@ SUMMARY_COLUMNS = ("title", "year_of_release", "decade", "avg_rating", "votes_nu
 TITLE_KEY = ("title", "year_of_release")
 
 
-def _finish(grouped: DataFrame) -> DataFrame:
+def finish_summary(grouped: DataFrame) -> DataFrame:
+    """Summary columns from per-title ``votes_number`` and ``rating_sum``."""
     return grouped.select(
         "title",
         "year_of_release",
@@ -37,7 +38,7 @@ def summarize_titles(enriched: DataFrame) -> DataFrame:
     grouped = enriched.groupBy(*TITLE_KEY).agg(
         F.count("rating").alias("votes_number"), F.sum("rating").alias("rating_sum")
     )
-    return _finish(grouped)
+    return finish_summary(grouped)
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def summarize_via_movie_totals(ratings: DataFrame, clean_titles: DataFrame) -> D
     grouped = joined.groupBy(*TITLE_KEY).agg(
         F.sum("votes").alias("votes_number"), F.sum("rating_sum").alias("rating_sum")
     )
-    return _finish(grouped)
+    return finish_summary(grouped)
 
 
 def enrich_ratings(ratings: DataFrame, clean_titles: DataFrame) -> DataFrame:

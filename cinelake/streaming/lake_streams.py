@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.functions.ratings import day_of, event_time
-from cinelake.operators.summary import _finish
+from cinelake.operators.summary import finish_summary
 from cinelake.plans.lake_reports import merge_current_ratings
 
 LAKE_SCHEMA = (
@@ -71,7 +71,7 @@ def stream_title_summary_into(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch).write.mode("overwrite").format("parquet").saveAsTable(table)
+        finish_summary(batch).write.mode("overwrite").format("parquet").saveAsTable(table)
 
     run_until_caught_up(grouped.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 

@@ -24,15 +24,11 @@ def test_distinct_users_per_title_within_bounds(spark):
 def test_distinct_users_total_within_two_percent(spark):
     folder = data_dir("sf0.01")
     row = approx.approx_distinct_users_total(spark, folder).collect()[0]
-    cols, rows = duckdb_rows(
-        "SELECT count(DISTINCT user_id) FROM (SELECT user_id FROM lake_ratings)", folder
-    )
-    parsed = {r.user_id for r in summaries.parsed_ratings(spark, folder).select("user_id").collect()}
-    lake_users = {r[0] for r in duckdb.sql(f"SELECT DISTINCT user_id FROM '{folder}/lake_ratings.parquet'").fetchall()}
-    exact = len(parsed | lake_users)
+    parsed = summaries.parsed_ratings(spark, folder).select("user_id").collect()
+    lake_users = duckdb.sql(f"SELECT user_id FROM '{folder}/lake_ratings.parquet'").fetchall()
+    exact = len({r.user_id for r in parsed} | {r[0] for r in lake_users})
     assert abs(row.users_estimate - exact) <= 0.02 * exact
-    assert row.rows == summaries.parsed_ratings(spark, folder).count() + rows[0][0] * 0 + spark.read.parquet(
-        f"{folder}/lake_ratings.parquet").count()
+    assert row.rows == len(parsed) + len(lake_users)
 
 
 def test_activity_quantiles_within_rank_error(spark):
