@@ -66,3 +66,28 @@ def test_external_tables_leave_files_when_dropped(spark):
     # A second registration replaces the definitions and sees the same files.
     names = tables.register_external_tables(spark, paths, run.database)
     assert spark.table(names[-1]).count() == report["external_titles"].rows
+
+
+def test_ingest_restarted_part_way_matches_a_clean_run(spark):
+    from cinelake.sinks import files
+    from cinelake.sources import titles
+
+    folder = data_dir("sf0.001")
+    clean = new_run(spark, "ingest_clean")
+    clean_tables = ingest.ingest_to(spark, folder, clean.child("lake"), clean.database)
+
+    # A run that stopped after staging and publishing, then started over.
+    again = new_run(spark, "ingest_again")
+    root = again.child("lake")
+    ratings, _ = ingest.stage_rating_lines(spark, lake.rating_lines(spark, folder), f"{root}/_stage")
+    decoded = titles.decode_title_lines(lake.title_lines(spark, folder))
+    files.publish_datasets(ingest.lake_datasets(ratings, decoded), root, ingest.LAKE_PREFIX)
+    again_tables = ingest.ingest_to(spark, folder, root, again.database)
+
+    for a, b in zip(clean_tables, again_tables):
+        rows_a = sorted(tuple(r) for r in spark.table(a).collect())
+        rows_b = sorted(tuple(r) for r in spark.table(b).collect())
+        assert rows_a == rows_b
+    assert spark.table(f"{again.database}.rating_rejects").count() == spark.table(f"{clean.database}.rating_rejects").count()
+    for name in ("external_titles", "external_ratings_1"):
+        assert spark.table(f"{again.database}.{name}").count() == spark.table(f"{clean.database}.{name}").count()
