@@ -126,16 +126,20 @@ def label_rating_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     detail line gives a rating when its block's key is valid and it splits on
     ',' into a user id, a rating (both ASCII digits) and a yyyy-MM-dd date.
     """
-    keyed = with_block_keys(classify_lines(lines), chunk_lines)
-    # Each derived value is its own column, computed once per line.
-    typed = (
-        keyed.withColumn("_fields", F.split(F.col("text"), ",", -1))
-        .withColumn("_key_id", ascii_id(F.col("block_key")))
-        .withColumn("_n_fields", F.size("_fields"))
-        .withColumn("_user", ascii_id(F.get(F.col("_fields"), 0)))
-        .withColumn("_rating", ascii_id(F.get(F.col("_fields"), 1)))
-        .withColumn("_date", iso_day(F.get(F.col("_fields"), 2)))
+    # A detail line's own fields do not depend on its block, so they are
+    # typed before the shuffle.  Filters on the outcome stop at the window
+    # below, so these values are computed once per line, never again inside
+    # a pushed-down filter.
+    classified = classify_lines(lines)
+    fields = F.split(F.col("text"), ",", -1)
+    detailed = (
+        classified.withColumn("_n_fields", F.size(fields))
+        .withColumn("_user", ascii_id(F.get(fields, 0)))
+        .withColumn("_rating", ascii_id(F.get(fields, 1)))
+        .withColumn("_date", iso_day(F.get(fields, 2)))
     )
+    keyed = with_block_keys(detailed, chunk_lines)
+    typed = keyed.withColumn("_key_id", ascii_id(F.col("block_key")))
     kind = F.col("kind")
     detail = kind == DETAIL
     reason = (
@@ -156,7 +160,7 @@ def label_rating_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     labelled = typed.withColumn("reason", reason).withColumn("outcome", outcome)
     is_rating = F.col("outcome") == RATING
     return labelled.select(
-        *keyed.columns,
+        *[c for c in keyed.columns if not c.startswith("_")],
         "reason",
         "outcome",
         shard_of(F.col("file_name")).alias("shard"),
