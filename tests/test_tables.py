@@ -19,7 +19,10 @@ def test_incremental_upsert_equals_one_load_and_replays_are_harmless(spark):
     inc = run.table("in_loads")
     cut = rows.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
     early, late = rows.where(F.col("loaded_at") < F.lit(cut)), rows.where(F.col("loaded_at") >= F.lit(cut))
-    for batch in (late, early, late):
+    # A load of one user's rows touches only a few buckets; the others must stay.
+    one_user = rows.agg(F.min("user_id")).first()[0]
+    few = rows.where(F.col("user_id") == one_user)
+    for batch in (late, few, early, few, late):
         lake_reports.merge_current_ratings(spark, inc, batch, run.child("s2"))
     cols = ["user_id", "movie_id", "rating", "date", "loaded_at"]
     a = sorted(tuple(r) for r in spark.table(one).select(*cols).collect())
