@@ -8,7 +8,18 @@ from __future__ import annotations
 
 import pytest
 
-from cinelake.plans import approx, ingest, lake_reports, models, parsing, quality, sql_views, summaries, timeseries
+from cinelake.plans import (
+    approx,
+    ingest,
+    lake_reports,
+    models,
+    parsing,
+    quality,
+    similarity,
+    sql_views,
+    summaries,
+    timeseries,
+)
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -63,6 +74,8 @@ CASES = [
     (sql_views.title_summary_sql, summaries.TITLE_SUMMARY_SQL),
     (models.baseline_biases, models.BASELINE_BIASES_SQL),
     (approx.approx_heavy_hitter_movies, approx.HEAVY_HITTER_MOVIES_SQL),
+    (similarity.similar_movies, similarity.SIMILAR_MOVIES_SQL),
+    (similarity.top_co_rated_pairs, similarity.TOP_CO_RATED_PAIRS_SQL),
 ]
 
 SLOW_CASES = [
