@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from cinelake.streaming import lake_streams
 from cinelake.workspace import new_run
