@@ -94,3 +94,26 @@ def test_ingest_restarted_part_way_matches_a_clean_run(spark):
     assert spark.table(f"{again.database}.rating_rejects").count() == spark.table(f"{clean.database}.rating_rejects").count()
     for name in ("external_titles", "external_ratings_1"):
         assert spark.table(f"{again.database}.{name}").count() == spark.table(f"{clean.database}.{name}").count()
+
+
+def test_day_results_ignore_the_session_time_zone(spark):
+    from cinelake.plans import timeseries
+
+    folder = data_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+
+    def snapshot():
+        daily = sorted(tuple(r) for r in lake_reports.daily_votes(spark, folder).collect())
+        trend = sorted(tuple(r) for r in timeseries.movie_monthly_trend(spark, folder).collect())
+        late = sorted(tuple(r) for r in lake_reports.late_arrival_report(spark, folder).collect())
+        return daily, trend, late
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == utc
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
