@@ -33,3 +33,18 @@ def test_title_csv_keeps_bytes_commas_and_quotes(spark, tmp_path):
 def test_dataset_names_come_from_base_names():
     assert csv.dataset_name("/lake/in/ratings_3.csv") == "ratings_3"
     assert csv.dataset_name("s3a://b/x/titles.csv/") == "titles"
+
+
+def test_convert_batch_routes_by_base_name_and_replaces_output(spark, tmp_path):
+    from cinelake.plans import ingest
+
+    (tmp_path / "ratings_1.csv").write_text("1,101,5,2005-09-06\n1,102,4,2005-09-07\n")
+    (tmp_path / "movie_titles.csv").write_bytes(b"1,1999,Paper Harbor\n2,NULL,Undated, Reel\n")
+    paths = [str(tmp_path / "ratings_1.csv"), str(tmp_path / "movie_titles.csv")]
+    out = str(tmp_path / "parquet")
+    for _ in range(2):
+        counts = {r.dataset: r.rows for r in ingest.convert_csv_to_parquet(spark, paths, out).collect()}
+        assert counts == {"ratings_1": 2, "movie_titles": 2}
+    titles = spark.read.parquet(f"{out}/movie_titles")
+    assert titles.columns == ["movie_id", "year_of_release", "title"]
+    assert sorted(r.title for r in titles.collect()) == ["Paper Harbor", "Undated, Reel"]
