@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.storage import documents, stored
@@ -30,8 +30,8 @@ SIMILARITY_PERCENT = 80
 # Documents in the sample that estimates how frequent tokens are.  The estimate
 # only orders tokens and weighs costs; it never decides what is found.
 FREQUENCY_SAMPLE = 10_000
-# Cost of verifying a candidate, in units of reading a prefix entry.
-VERIFY_COST = 8.0
+# Tokens of a candidate's whole set that cost as much as reading one prefix entry.
+TOKENS_PER_ENTRY = 8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +69,7 @@ def choose_prefix(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> tu
         return tokens[order[:shortest]], 1
     matches = np.arange(1, needed + 1)
     entries = np.cumsum(frequency[order])[shortest - 1 :]
-    cost = shortest + matches + entries * (1 + VERIFY_COST / matches)
+    cost = shortest + matches + entries * (1 + n / TOKENS_PER_ENTRY / matches)
     best = int(np.argmin(cost))
     return tokens[order[: shortest + best]], best + 1
 
@@ -153,15 +153,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def _can_link(a: str, b: str, percent: int):
+def _similar_from(a: str, b: str, percent: int, first: bool) -> Column:
     """Whether two sets that share this token can be similar enough.
 
-    Shared tokens before this one are among the ``rank`` shared tokens before it in
-    either prefix, and those after it are among the rest of either set.
+    Shared tokens before it have a lower rank in both prefixes; those from here on are
+    among the matches left in either prefix and the rest of that set.  If this is to be
+    the ``first`` shared token, none came before, all required matches must still
+    follow, and what is shared beyond the prefixes is in the rest of the one that ends
+    first.
     """
-    before = F.least(f"{a}.rank", f"{b}.rank")
-    after = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
-    return (100 + percent) * (before + after) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    x, y = ({c: F.col(f"{side}.{c}") for c in ("n", "rank", "matches", "required", "rest")} for side in (a, b))
+    enough = lambda shared: (100 + percent) * shared >= percent * (x["n"] + y["n"])
+    following = F.least(*[v["matches"] - v["rank"] + v["rest"] for v in (x, y)])
+    if not first:
+        return enough(F.least(x["rank"], y["rank"]) + following)
+    left = F.least(x["matches"] - x["rank"], y["matches"] - y["rank"])
+    return enough(following) & enough(left + F.greatest(x["rest"], y["rest"])) & (left >= F.least(x["required"], y["required"]))
+
+
+def _sharing(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share enough prefix tokens to be worth verifying."""
+    per_id = prefixes.groupBy("id").agg(F.collect_list("token").alias("tokens"), *[F.first(c).alias(c) for c in ("n", "required", "rest")])
+    x, y = (per_id.select(F.col("id").alias(side), F.struct("tokens", "n", "required", "rest").alias(f"{side}_set")) for side in "ab")
+    both = pairs.join(x, "a").join(y, "b")
+    shared = F.size(F.array_intersect("a_set.tokens", "b_set.tokens"))
+    most = shared + F.greatest("a_set.rest", "b_set.rest")
+    enough = (shared >= F.least("a_set.required", "b_set.required")) & ((100 + percent) * most >= percent * (F.col("a_set.n") + F.col("b_set.n")))
+    return both.where(enough).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +211,8 @@ def near_duplicate_components(
     # Equal sets are one class, represented by its smallest id.
     classes = signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
     set_hash = F.xxhash64("digest").alias("set_hash")
-    entries = signed.select("id", "n", "required", set_hash, F.posexplode("prefix").alias("pos", "token"))
+    rest = (F.col("n") - F.size("prefix")).alias("rest")
+    entries = signed.select("id", "n", "required", rest, set_hash, F.posexplode("prefix").alias("pos", "token"))
     # A set holds a token once, so even a token of every document is a small part of all entries.
     same_token = Window.partitionBy("token")
     shared = (
@@ -204,12 +223,15 @@ def near_duplicate_components(
     )
     in_document = Window.partitionBy("id")
     ranked = shared.withColumn("rank", F.row_number().over(in_document.orderBy("pos")) - 1).withColumn("matches", F.count("*").over(in_document))
-    prefixes = stored(ranked.where("matches >= required").select("token", "id", "n", "pos", "rank", "required"), "prefixes")
+    prefixes = stored(ranked.where("matches >= required").select("token", "id", "n", "pos", "rank", "matches", "required", "rest"), "prefixes")
 
     # The pivot of a token has the fewest rarer tokens, so it's likely what the others were copied from.
-    pivots = prefixes.groupBy("token").agg(F.min(F.struct("pos", F.xxhash64("id"), "id", "n", "rank")).alias("p")).select("token", "p.*")
-    met = prefixes.alias("x").join(pivots.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.id") != F.col("y.id")) & _can_link("x", "y", percent))
-    pairs = stored(met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), "pairs")
+    state = ["id", "n", "rank", "matches", "required", "rest"]
+    pivots = prefixes.groupBy("token").agg(F.min(F.struct("pos", F.xxhash64("id"), *state)).alias("p")).select("token", "p.*")
+    same = (F.col("x.token") == F.col("y.token")) & (F.col("x.id") != F.col("y.id"))
+    met = prefixes.alias("x").join(pivots.alias("y"), same & _similar_from("x", "y", percent, first=False))
+    met = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    pairs = stored(_sharing(met.distinct(), prefixes, percent), "pairs")
     links = stored(_verified(pairs, texts, percent), "links")
     groups = connected_components(links)
 
@@ -226,13 +248,11 @@ def near_duplicate_components(
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("y.in_main") | (F.col("x.id") < F.col("y.id")))
-        & _can_link("x", "y", percent),
+        & _similar_from("x", "y", percent, first=True),
     )
-    counted = across.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).agg(
-        F.count("*").alias("matches"), F.min(F.least("x.required", "y.required")).alias("required")
-    )
-    rest = stored(counted.where("matches >= required").select("a", "b").join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _verified(rest, texts, percent)
+    new = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    candidates = stored(_sharing(new, prefixes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    more = _verified(candidates, texts, percent)
     groups = connected_components(links.unionByName(more))
 
     members = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
