@@ -222,8 +222,14 @@ def near_duplicate_components(
         .join(classes.select("id"), "id", "left_semi")
     )
     in_document = Window.partitionBy("id")
-    ranked = shared.withColumn("rank", F.row_number().over(in_document.orderBy("pos")) - 1).withColumn("matches", F.count("*").over(in_document))
-    prefixes = stored(ranked.where("matches >= required").select("token", "id", "n", "pos", "rank", "matches", "required", "rest"), "prefixes")
+    in_order = in_document.orderBy("pos")
+    ranked = shared.select(
+        "*",
+        (F.row_number().over(in_order) - 1).alias("rank"),
+        F.lag("token").over(in_order).alias("previous"),
+        F.count("*").over(in_document).alias("matches"),
+    )
+    prefixes = stored(ranked.where("matches >= required").select("token", "previous", "id", "n", "pos", "rank", "matches", "required", "rest"), "prefixes")
 
     # The pivot of a token has the fewest rarer tokens, so it's likely what the others were copied from.
     state = ["id", "n", "rank", "matches", "required", "rest"]
@@ -248,6 +254,8 @@ def near_duplicate_components(
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("y.in_main") | (F.col("x.id") < F.col("y.id")))
+        # After the same token in both, this one isn't the first that they share.
+        & F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
         & _similar_from("x", "y", percent, first=True),
     )
     new = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
