@@ -42,10 +42,9 @@ def ascii_id(c: Column) -> Column:
     """The text as a bigint when it is ASCII digits fitting 64 bits, else null.
 
     The digit test is a character translation rather than a regex; the cast
-    rejects 19-digit values that overflow.
+    rejects values that overflow, and leading zeros may make a text of any length.
     """
-    n = F.length(c)
-    return F.when((n >= 1) & (n <= 19) & _only_digits(c), c.try_cast("bigint"))
+    return F.when((F.length(c) >= 1) & _only_digits(c), c.try_cast("bigint"))
 
 
 def iso_day(c: Column) -> Column:

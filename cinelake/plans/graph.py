@@ -15,6 +15,8 @@ written out to cut the lineage.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from cinelake.operators.joins import join_dimension
 from cinelake.sources import lake
 from cinelake.workspace import Run, new_run
 
-MAX_ROUNDS = 1000
-
 
 def rating_edges(ratings: DataFrame) -> DataFrame:
     """Distinct (user_id, movie_id) links of rows with a rating."""
@@ -33,14 +33,14 @@ def rating_edges(ratings: DataFrame) -> DataFrame:
 def label_components(spark: SparkSession, edges: DataFrame, run: Run, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Return (movie labels, user labels) at convergence."""
     edge_table = run.table("rating_edges")
-    edges.write.mode("overwrite").bucketBy(buckets, "user_id").sortBy("user_id").saveAsTable(edge_table)
+    edges.repartition(buckets, "user_id").write.mode("overwrite").bucketBy(buckets, "user_id").sortBy("user_id").saveAsTable(edge_table)
     stored = spark.table(edge_table)
     labels = stored.select("movie_id").distinct().withColumn("label", F.col("movie_id"))
     path = run.child("labels_0")
     labels.write.mode("overwrite").parquet(path)
     labels = spark.read.parquet(path)
     per_user = Window.partitionBy("user_id")
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in itertools.count(1):
         tagged = join_dimension(stored, labels, "movie_id")
         spread = tagged.withColumn("user_label", F.min("label").over(per_user))
         new_labels = spread.groupBy("movie_id").agg(F.min("user_label").alias("label"))

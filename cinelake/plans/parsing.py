@@ -87,9 +87,9 @@ keyed AS (
 ),
 typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(block_key, '[0-9]{{1,19}}') THEN TRY_CAST(block_key AS BIGINT) END AS key_id,
-    CASE WHEN regexp_full_match(f[1], '[0-9]{{1,19}}') THEN TRY_CAST(f[1] AS BIGINT) END AS user_v,
-    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[0-9]{{1,19}}') THEN TRY_CAST(f[2] AS BIGINT) END AS rating_v,
+    CASE WHEN regexp_full_match(block_key, '[0-9]+') THEN TRY_CAST(block_key AS BIGINT) END AS key_id,
+    CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS user_v,
+    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS rating_v,
     CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
          THEN CAST(TRY_CAST(f[3] AS DATE) AS TIMESTAMP) END AS date_v
   FROM keyed
@@ -146,7 +146,7 @@ decoded_titles AS (
                 THEN replace(substr(title_text, 2, length(title_text) - 2), '""', '"')
                 ELSE title_text END, '') AS title
   FROM title_fields
-  WHERE regexp_full_match(id_text, '[0-9]{1,19}') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
+  WHERE regexp_full_match(id_text, '[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
 ),
 clean_titles AS (
   SELECT line_no, movie_id, CAST(trunc(year_of_release) AS BIGINT) AS year_of_release, title

@@ -60,7 +60,9 @@ def decode_title_lines(title_lines: DataFrame) -> DataFrame:
 
 
 def clean_titles(decoded: DataFrame) -> DataFrame:
-    """Titles with a known year, the year truncated toward zero to a bigint."""
-    return decoded.where(F.col("year_of_release").isNotNull()).withColumn(
-        "year_of_release", F.col("year_of_release").cast("bigint")
-    )
+    """Titles with a known year, the year truncated toward zero to a bigint.
+
+    A year beyond 64 bits is no known year.
+    """
+    years = decoded.withColumn("year_of_release", F.col("year_of_release").try_cast("bigint"))
+    return years.where(F.col("year_of_release").isNotNull())
