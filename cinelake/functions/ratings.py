@@ -21,12 +21,17 @@ def rounded_mean(total: Column, count: Column) -> Column:
     201 / 200 gives 1.01.  Null when ``count`` is 0.
     """
     # Exact integer arithmetic in decimals: floor((200 |t| + n) / (2 n)).
-    numerator = F.abs(total).cast("decimal(20,0)") * 200 + count
+    numerator = F.abs(total.cast("decimal(35,0)")) * 200 + count
     denominator = count.cast("decimal(20,0)") * 2
-    hundredths = ((numerator - numerator % denominator) / denominator).cast("bigint")
+    hundredths = ((numerator - numerator % denominator) / denominator).cast("double")
     return F.when(count > 0, F.signum(total) * hundredths / 100)
 
 
+def exact_sum(values: Column) -> Column:
+    """The sum of 64-bit integers as a decimal, which no number of rows can overflow."""
+    return F.sum(values.cast("decimal(19,0)"))
+
+
 def day_of(ts: Column) -> Column:
     """The calendar day of a zone-less timestamp."""
     return F.to_date(ts)

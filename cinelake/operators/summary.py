@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.ratings import decade, rounded_mean
+from cinelake.functions.ratings import decade, exact_sum, rounded_mean
 from cinelake.operators.joins import join_dimension
 
 SUMMARY_COLUMNS = ("title", "year_of_release", "decade", "avg_rating", "votes_number")
@@ -36,7 +36,7 @@ def finish_summary(grouped: DataFrame) -> DataFrame:
 def summarize_titles(enriched: DataFrame) -> DataFrame:
     """Summary rows from enriched ratings (title, year_of_release, rating)."""
     grouped = enriched.groupBy(*TITLE_KEY).agg(
-        F.count("rating").alias("votes_number"), F.sum("rating").alias("rating_sum")
+        F.count("rating").alias("votes_number"), exact_sum(F.col("rating")).alias("rating_sum")
     )
     return finish_summary(grouped)
 
@@ -46,7 +46,7 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("rating").alias("votes"),
-        F.sum("rating").alias("rating_sum"),
+        exact_sum(F.col("rating")).alias("rating_sum"),
     )
 
 

@@ -31,8 +31,14 @@ LAKE_PREFIX = "ratings_lake"
 
 
 def stage_rating_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once and store ratings and rejects under ``path``; return both, re-read."""
+    """Parse once and store ratings and rejects under ``path``; return both, re-read.
+
+    Fails on a rating from a file of no known shard, which no output would hold.
+    """
     labelled = blocks.label_rating_lines(lines).where(F.col("outcome").isin(blocks.RATING, blocks.REJECT))
+    lost = (F.col("outcome") == blocks.RATING) & ~F.coalesce(F.col("shard").isin(*SHARDS), F.lit(False))
+    unknown = F.raise_error(F.concat(F.lit("No known shard: "), F.coalesce("file_name", F.lit("file without a name"))))
+    labelled = labelled.withColumn("shard", F.when(lost, unknown.cast("int")).otherwise(F.col("shard")))
     kept = labelled.select(*blocks.RATING_COLUMNS, "file_name", "line_no", "line", "reason", "outcome")
     kept.write.mode("overwrite").partitionBy("outcome").parquet(path)
     staged = spark.read.parquet(path)
@@ -89,16 +95,24 @@ def lake_datasets(ratings: DataFrame, decoded_titles: DataFrame) -> dict[str, Da
     return out
 
 
-def _publish(spark: SparkSession, data_dir: str, run: Run) -> dict[str, str]:
+def _publish(
+    spark: SparkSession, data_dir: str, run: Run, root: str | None = None, prefix: str = LAKE_PREFIX
+) -> dict[str, str]:
     ratings, _ = stage_rating_lines(spark, lake.rating_lines(spark, data_dir), run.child("stage"))
     decoded = titles.decode_title_lines(lake.title_lines(spark, data_dir))
-    return files.publish_datasets(lake_datasets(ratings, decoded), run.child("lake"), LAKE_PREFIX)
+    return files.publish_datasets(lake_datasets(ratings, decoded), root or run.child("lake"), prefix)
 
 
-def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rating shards and titles under one lake prefix; count them back."""
+def publish_datasets(
+    spark: SparkSession, data_dir: str, root: str | None = None, prefix: str = LAKE_PREFIX
+) -> DataFrame:
+    """Write the rating shards and titles under ``<root>/<prefix>``; count them back.
+
+    A second run with the same ``root`` replaces the datasets.  Without one, they go
+    to a new run folder.
+    """
     run = new_run(spark, "publish")
-    return files.read_back_counts(spark, _publish(spark, data_dir, run))
+    return files.read_back_counts(spark, _publish(spark, data_dir, run, root, prefix))
 
 
 def external_table_report(spark: SparkSession, names: list[str]) -> DataFrame:

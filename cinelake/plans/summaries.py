@@ -1,7 +1,7 @@
 """Title summaries, the enriched rating table and the dashboard rankings.
 
 The enriched table and the summary are stored as catalog tables, rebuilt in
-full on each run (:func:`store_title_models`).  The rankings and roll-ups need
+full on each run (:func:`title_summary`).  The rankings and roll-ups need
 no stored table: they total ratings per movie first (a map-side partial
 aggregate that also absorbs the hot movies), join the small per-movie totals to
 the titles and group by title and year.
@@ -32,30 +32,32 @@ def known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.clean_titles(titles.decode_title_lines(lake.title_lines(spark, data_dir)))
 
 
-def store_title_models(spark: SparkSession, ratings: DataFrame, clean: DataFrame, database: str) -> tuple[str, str]:
-    """Rebuild ``<database>.enriched_ratings`` and ``<database>.title_summary``.
+def store_enriched(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Rebuild ``<database>.enriched_ratings`` and return it."""
+    name = f"{database}.{ENRICHED_TABLE}"
+    overwrite_table(summary.enrich_ratings(parsed_ratings(spark, data_dir), known_titles(spark, data_dir)), name)
+    return spark.table(name)
 
-    The summary is computed from the stored enriched table, reading only its
-    title, year and rating columns.  Returns the two table names.
-    """
-    enriched_name = f"{database}.{ENRICHED_TABLE}"
-    summary_name = f"{database}.{SUMMARY_TABLE}"
-    overwrite_table(summary.enrich_ratings(ratings, clean), enriched_name)
-    overwrite_table(summary.summarize_titles(spark.table(enriched_name)), summary_name)
-    return enriched_name, summary_name
 
+def enriched_ratings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Every parsed rating with the year and title of each clean title line of its movie.
+
+    Stored as table ``enriched_ratings`` of ``database``, which each run rebuilds, or
+    of a new database if none is named.
+    """
+    return store_enriched(spark, data_dir, database or new_run(spark, "enriched").database)
 
-def enriched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parsed rating with the year and title of each clean title line of its movie."""
-    run = new_run(spark, "enriched")
-    name, _ = store_title_models(spark, parsed_ratings(spark, data_dir), known_titles(spark, data_dir), run.database)
-    return spark.table(name)
 
+def title_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Flagship: decade, rounded mean rating and vote count per title and year.
 
-def title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: decade, rounded mean rating and vote count per title and year."""
-    run = new_run(spark, "summary")
-    _, name = store_title_models(spark, parsed_ratings(spark, data_dir), known_titles(spark, data_dir), run.database)
+    Stored as table ``title_summary`` of ``database``, beside the ``enriched_ratings``
+    that it is computed from.  Each run rebuilds both; without a name they go to a new
+    database.
+    """
+    database = database or new_run(spark, "summary").database
+    name = f"{database}.{SUMMARY_TABLE}"
+    overwrite_table(summary.summarize_titles(store_enriched(spark, data_dir, database)), name)
     return spark.table(name)
 
 

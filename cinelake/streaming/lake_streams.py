@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cinelake.functions.ratings import day_of, event_time
+from cinelake.functions.ratings import day_of, event_time, exact_sum, ntz_micros
+from cinelake.operators.joins import broadcast_if_bounded
 from cinelake.operators.summary import finish_summary
 from cinelake.plans.lake_reports import merge_current_ratings
 
@@ -33,6 +34,9 @@ LAKE_SCHEMA = (
 )
 LAKE_COLUMNS = ("movie_id", "user_id", "rating", "date", "shard", "loaded_at")
 LATE_AFTER_DAYS = 30
+MICROS_PER_DAY = 86_400_000_000
+TIME_SLICES = 64
+STATE_SCHEMA = "last_t long, before_last long, greatest long"
 
 
 def lake_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
@@ -65,9 +69,9 @@ def stream_title_summary_into(
     spark: SparkSession, source: str, clean_titles: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Maintain the title summary in ``table`` from streaming lake rows and fixed titles."""
-    titles = F.broadcast(clean_titles.select("movie_id", "title", "year_of_release"))
+    titles = broadcast_if_bounded(clean_titles.select("movie_id", "title", "year_of_release"))
     grouped = lake_stream(spark, source, files_per_batch).join(titles, "movie_id").groupBy("title", "year_of_release").agg(
-        F.count("rating").alias("votes_number"), F.sum("rating").alias("rating_sum")
+        F.count("rating").alias("votes_number"), exact_sum(F.col("rating")).alias("rating_sum")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -101,61 +105,62 @@ def stream_current_ratings_into(
     run_until_caught_up(lake_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
 
 
-def _mark_late(spark: SparkSession, rows: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """Tag each row with ``late``: its date is over 30 days before M.
+def greatest_earlier_date(times: DataFrame) -> DataFrame:
+    """Add ``earlier`` to rows of distinct ``t``: the greatest ``d`` of all rows with a smaller ``t``.
 
-    M is the greatest date among rows loaded strictly before the row.  Earlier
-    batches are summarized by one small state row each: the batch's last
-    ``loaded_at``, the greatest date before it and the greatest date overall.
+    Load times are nearly unique, so no single task may sort them.  They are cut into
+    slices of about equal size; each takes its own running maximum and that of the
+    slices before it.
     """
-    # Every batch leaves a state row, so batches after the first always find some.
-    prior = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id) if batch_id > 0 else None
-    last_t = m_all = m_tie = None
-    if prior is not None:
-        summary = prior.agg(F.max("last_t").alias("t"), F.max("m_all").alias("m")).first()
-        last_t, m_all = summary["t"], summary["m"]
-        if last_t is not None:
-            tie = prior.agg(
-                F.max(F.when(F.col("last_t") < F.lit(last_t), F.col("m_all"))).alias("strict"),
-                F.max(F.when(F.col("last_t") == F.lit(last_t), F.col("m_before_last"))).alias("tie"),
-            ).first()
-            m_tie = max([v for v in (tie["strict"], tie["tie"]) if v is not None], default=None)
-    per_t = rows.groupBy("loaded_at").agg(F.max("date").alias("m_t"))
-    # One row per distinct load time of the micro-batch: bounded by the trigger size.
-    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.lit(None).cast("timestamp_ntz")
-    if last_t is not None:
-        before = F.when(F.col("loaded_at") == F.lit(last_t), F.lit(m_tie).cast("timestamp_ntz")).otherwise(
-            F.lit(m_all).cast("timestamp_ntz")
-        )
-    marks = per_t.select("loaded_at", F.greatest(F.max("m_t").over(earlier), before).alias("m"))
-    tagged = rows.join(F.broadcast(marks), "loaded_at")
-    late = F.col("m").isNotNull() & (F.col("date") < F.col("m") - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
-    return tagged.withColumn("late", late)
+    cuts = times.agg(F.percentile_approx("t", [i / TIME_SLICES for i in range(1, TIME_SLICES)])).first()[0] or [0]
+    sliced = times.withColumn("slice", F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("t"))))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    tops = sliced.groupBy("slice").agg(F.max("d").alias("top"))  # one row per slice
+    tops = tops.select("slice", F.max("top").over(before.orderBy("slice")).alias("top"))
+    in_slice = F.max("d").over(before.partitionBy("slice").orderBy("t"))
+    return sliced.join(F.broadcast(tops), "slice").select("t", "d", F.greatest(in_slice, "top").alias("earlier"))
+
+
+def _latest(*dates: int | None) -> int | None:
+    return max((d for d in dates if d is not None), default=None)
 
 
 def stream_daily_votes_into(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Daily votes from a stream, sending rows over 30 days behind to a side table.
 
-    Per batch, under ``<root>``: ``daily/batch_id=N`` (day, votes, late_rows),
-    ``late/batch_id=N`` (the late rows) and ``state/batch_id=N`` (one summary
-    row).  Each is overwritten on replay, so restarts give the same result.
+    A row is late if its date is over 30 days before the greatest date among rows
+    loaded strictly before it.  Times are compared as microseconds, so the session's
+    time zone has no effect.
+
+    Per batch, under ``<root>``: ``daily/batch_id=N`` (day, votes, late_rows) and
+    ``late/batch_id=N`` (the late rows).  What later batches need to know is one row:
+    the last load time, the greatest date before it and the greatest of all.  Batches
+    write it to two folders in turn, so a replayed batch still finds its predecessor's.
+    Everything is overwritten on replay, so restarts give the same result.
     """
-    state_dir = f"{root}/state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("date").isNotNull())
-        tagged = _mark_late(spark, rows, state_dir, batch_id)
-        tagged.where(F.col("late")).select(*LAKE_COLUMNS).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+        rows = batch.where("date is not null and loaded_at is not null")
+        rows = rows.withColumn("t", ntz_micros(F.col("loaded_at"))).withColumn("d", ntz_micros(F.col("date")))
+        last_t = before_last = greatest = None
+        if batch_id > 0:
+            last_t, before_last, greatest = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/{(batch_id - 1) % 2}").first()
+
+        marks = greatest_earlier_date(rows.groupBy("t").agg(F.max("d").alias("d")))
+        known = F.when(F.col("t") == F.lit(last_t), F.lit(before_last)).otherwise(F.lit(greatest)).cast("long")
+        limit = F.greatest("earlier", known) - LATE_AFTER_DAYS * MICROS_PER_DAY
+        tagged = rows.join(marks.select("t", limit.alias("limit")), "t").withColumn("late", F.coalesce(F.col("d") < F.col("limit"), F.lit(False)))
+        tagged.where("late").select(*LAKE_COLUMNS).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
         tagged.groupBy(day_of(F.col("date")).alias("day")).agg(
             F.count(F.when(~F.col("late"), F.col("rating"))).alias("votes"), F.count_if(F.col("late")).alias("late_rows")
         ).write.mode("overwrite").parquet(f"{root}/daily/batch_id={batch_id}")
-        last = rows.agg(F.max("loaded_at").alias("last_t")).first()["last_t"]
-        rows.agg(
-            F.max("loaded_at").alias("last_t"),
-            F.max(F.when(F.col("loaded_at") < F.lit(last), F.col("date"))).alias("m_before_last"),
-            F.max("date").alias("m_all"),
-        ).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+
+        t, earlier, d = marks.agg(F.max("t"), F.max_by("earlier", "t"), F.max("d")).first()
+        if t is not None:
+            before_last = _latest(earlier, before_last if t == last_t else greatest)
+            last_t, greatest = t, _latest(d, greatest)
+        state = spark.createDataFrame([(last_t, before_last, greatest)], STATE_SCHEMA)
+        state.coalesce(1).write.mode("overwrite").parquet(f"{root}/state/{batch_id % 2}")
 
     run_until_caught_up(lake_stream(spark, source, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 

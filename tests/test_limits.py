@@ -1,10 +1,16 @@
 """Legal but extreme input, and settings that change between runs."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import ascii_id
+from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
 from cinelake.operators.upsert import upsert_latest
+from cinelake.plans import ingest, models
 from cinelake.sources.titles import clean_titles
+from cinelake.streaming import lake_streams
 from cinelake.workspace import new_run
 
 
@@ -31,3 +37,62 @@ def test_ids_with_leading_zeros_are_read(spark):
 def test_a_year_beyond_64_bits_is_unknown(spark):
     rows = spark.createDataFrame([(1, 1e20, "a"), (2, 1999.0, "b")], "movie_id long, year_of_release double, title string")
     assert [tuple(r) for r in clean_titles(rows).collect()] == [(2, 1999, "b")]
+
+
+def test_the_greatest_ratings_can_be_summed(spark):
+    top = 2**63 - 1
+    day = dt.datetime(2005, 1, 1)
+    ratings = spark.createDataFrame(
+        [(1, 1, top, day), (1, 2, top, day), (2, 1, 4, day), (2, 2, -3, day)],
+        "movie_id long, user_id long, rating long, date timestamp_ntz",
+    )
+    titles = spark.createDataFrame([(1, 1999, "a"), (2, 1999, "b")], "movie_id long, year_of_release long, title string")
+    for rows in (summarize_via_movie_totals(ratings, titles), summarize_titles(enrich_ratings(ratings, titles))):
+        assert {r.title: (r.avg_rating, r.votes_number) for r in rows.collect()} == {"a": (float(top), 2), "b": (0.5, 2)}
+
+
+def test_ratings_of_an_unknown_shard_stop_the_ingest(spark):
+    run = new_run(spark, "shard")
+    lines = [("ratings_7.txt", i, text) for i, text in enumerate(["1:", "5,4,2005-01-01"], 1)]
+    rows = spark.createDataFrame(lines, "file_name string, line_no long, line string").withColumn("line_id", F.col("line_no"))
+    with pytest.raises(Exception, match="No known shard: ratings_7.txt"):
+        ingest.stage_rating_lines(spark, rows, run.child("stage"))
+
+
+def test_greatest_earlier_date_matches_a_plain_loop(spark):
+    rows = [(t, (t * 7919) % 1009 if t % 5 else None) for t in range(0, 900, 3)]
+    got = {r.t: r.earlier for r in lake_streams.greatest_earlier_date(spark.createDataFrame(rows, "t long, d long")).collect()}
+    assert got == {t: max((d for s, d in rows if s < t and d is not None), default=None) for t, _ in rows}
+    assert lake_streams.greatest_earlier_date(spark.createDataFrame([], "t long, d long")).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/Los_Angeles"])
+def test_a_row_exactly_thirty_days_behind_is_on_time_in_every_zone(spark, zone):
+    run = new_run(spark, "zone")
+    newest = dt.datetime(2004, 4, 10)
+    behind = newest - dt.timedelta(days=30)
+    late = behind - dt.timedelta(microseconds=1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for i, date in enumerate([newest, behind, late]):
+            row = (1, i, 5, date, 1, dt.datetime(2004, 5, 1 + i))
+            spark.createDataFrame([row], lake_streams.LAKE_SCHEMA).coalesce(1).write.parquet(run.child(f"in/{i}"))
+            lake_streams.stream_daily_votes_into(spark, run.child("in/*/*.parquet"), run.child("out"), run.child("ck"))
+        days = {r.day: (r.votes, r.late_rows) for r in lake_streams.daily_votes_result(spark, run.child("out")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {newest.date(): (1, 0), behind.date(): (1, 0), late.date(): (0, 1)}
+
+
+def test_a_reloaded_rating_model_predicts_the_same(spark):
+    run = new_run(spark, "model")
+    rows = [(u, m, 1 + (u * m) % 5) for u in range(1, 9) for m in range(1, 7)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating long")
+    parts = models.fit_rating_model(train)
+    models.save_rating_model(run.path, *parts)
+    first, again = (
+        {(r.user_id, r.movie_id): r.prediction for r in models.score_pairs(*p, train).collect()}
+        for p in (parts, models.load_rating_model(spark, run.path))
+    )
+    assert len(first) == len(rows) and again == pytest.approx(first)
