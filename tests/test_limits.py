@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import ascii_id
+from cinelake.operators import upsert
 from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
-from cinelake.operators.upsert import upsert_latest
 from cinelake.plans import ingest, models
 from cinelake.sources.titles import clean_titles
 from cinelake.streaming import lake_streams
@@ -20,7 +20,7 @@ def test_upsert_keeps_all_keys_when_the_shuffle_setting_changes(spark):
 
     def merge(ids, version, buckets):
         rows = spark.createDataFrame([(i, version) for i in ids], "id long, version long")
-        upsert_latest(spark, table, rows, ["id"], ["version"], ["version"], run.child("stage"), buckets)
+        upsert.upsert_latest(spark, table, rows, ["id"], ["version"], ["version"], run.child("stage"), buckets)
 
     merge(range(400), 1, buckets=8)
     merge([3, 400], 2, buckets=6)
@@ -29,6 +29,30 @@ def test_upsert_keeps_all_keys_when_the_shuffle_setting_changes(spark):
     assert rows == {i: 2 if i in (3, 400) else 1 for i in range(401)}
 
 
+def test_upsert_recovers_buckets_lost_in_a_crash(spark, monkeypatch):
+    run = new_run(spark, "crash")
+    table = run.table("kept")
+
+    def merge(ids, version):
+        rows = spark.createDataFrame([(i, version) for i in ids], "id long, version long")
+        upsert.upsert_latest(spark, table, rows, ["id"], ["version"], ["version"], run.child("stage"), 4)
+
+    def crash(spark, table, stage, buckets):
+        lost = spark.table(table).where("id = 3").first()[upsert.BUCKET]
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({upsert.BUCKET} = {lost})")
+        raise RuntimeError("made-up crash between removing and adding a partition")
+
+    merge(range(100), 1)
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "overwrite_buckets", crash)
+        with pytest.raises(RuntimeError, match="made-up"):
+            merge([3], 2)
+    assert spark.table(table).count() < 100
+    merge([3], 2)
+    rows = [(r.id, r.version) for r in spark.table(table).orderBy("id").collect()]
+    assert rows == [(i, 2 if i == 3 else 1) for i in range(100)]
+
+
 def test_ids_with_leading_zeros_are_read(spark):
     texts = spark.createDataFrame([("00000000000000000012",), ("9223372036854775808",), ("",)], "t string")
     assert [r[0] for r in texts.select(ascii_id(F.col("t"))).collect()] == [12, None, None]
