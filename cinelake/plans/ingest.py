@@ -223,9 +223,12 @@ def ingest_raw_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_summary_direct_to(
-    spark: SparkSession, ratings_pattern: str, clean: DataFrame, target: str, fmt: str = "parquet", **options: str
+    spark: SparkSession, ratings_pattern: str, clean: DataFrame, target: str | None, fmt: str = "parquet", **options: str
 ) -> None:
-    """Summarize all rating files matching one path pattern into a new table ``target``."""
+    """Summarize all rating files matching one path pattern into a new table.
+
+    ``target``, ``fmt`` and ``options`` are those of :func:`cinelake.sinks.tables.create_table_once`.
+    """
     ratings = spark.read.parquet(ratings_pattern).select("movie_id", "rating")
     tables.create_table_once(summarize_via_movie_totals(ratings, clean), target, fmt, **options)
 

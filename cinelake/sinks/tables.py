@@ -14,13 +14,18 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def create_table_once(df: DataFrame, name: str, fmt: str = "parquet", **options: str) -> None:
+def create_table_once(df: DataFrame, name: str | None, fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` to a new table; fail, leaving any existing table unchanged.
 
-    ``fmt`` and ``options`` pass through to the writer, so a warehouse
-    connector can be the target where one is installed.
+    ``name`` is a table of Spark's catalog.  For a warehouse connector leave it None and
+    name the remote table in the connector's ``options``: the catalog doesn't know the
+    remote tables, so only the connector itself can refuse one that exists.
     """
-    df.write.format(fmt).options(**options).mode("errorifexists").saveAsTable(name)
+    writer = df.write.format(fmt).options(**options).mode("errorifexists")
+    if name is None:
+        writer.save()
+    else:
+        writer.saveAsTable(name)
 
 
 def register_external_tables(

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import ascii_id
 from cinelake.operators import upsert
 from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
-from cinelake.plans import ingest, models
+from cinelake.plans import ingest, models, summaries
 from cinelake.sources.titles import clean_titles
+from cinelake.sinks.tables import create_table_once
 from cinelake.streaming import lake_streams
 from cinelake.workspace import new_run
+from tests.oracle import data_dir
 
 
 def test_upsert_keeps_all_keys_when_the_shuffle_setting_changes(spark):
@@ -120,3 +122,19 @@ def test_a_reloaded_rating_model_predicts_the_same(spark):
         for p in (parts, models.load_rating_model(spark, run.path))
     )
     assert len(first) == len(rows) and again == pytest.approx(first)
+
+
+def test_a_target_named_by_options_is_not_replaced(spark):
+    path = new_run(spark, "options").child("summary")
+    create_table_once(spark.range(3), None, "parquet", path=path)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        create_table_once(spark.range(5), None, "parquet", path=path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_a_named_database_keeps_one_summary(spark):
+    folder = data_dir("sf0.001")
+    database = new_run(spark, "named").database
+    first = summaries.title_summary(spark, folder, database).count()
+    assert summaries.title_summary(spark, folder, database).count() == first > 0
+    assert sorted(t.name for t in spark.catalog.listTables(database)) == ["enriched_ratings", "title_summary"]
