@@ -2,9 +2,10 @@
 
 Min-label propagation over movies.  Every movie starts labelled with its own
 id.  In a round, each user takes the smallest label among its movies and each
-movie the smallest label among its users; the labels stop changing after as
-many rounds as the longest shortest path, and every movie then carries the
-smallest movie id of its component, whatever the processing order.
+movie the smallest label among its users.  Then each movie takes the label of the
+movie that its label names, so labels cross a long chain in leaps, not one link a
+round.  When they stop changing, every movie carries the smallest movie id of its
+component, whatever the processing order.
 
 The edges are stored once as a table bucketed by user, so a round is one scan:
 the per-user minimum is a window within each bucket (no shuffle) and only the
@@ -43,7 +44,11 @@ def label_components(spark: SparkSession, edges: DataFrame, run: Run, buckets: i
     for round_no in itertools.count(1):
         tagged = join_dimension(stored, labels, "movie_id")
         spread = tagged.withColumn("user_label", F.min("label").over(per_user))
-        new_labels = spread.groupBy("movie_id").agg(F.min("user_label").alias("label"))
+        near = run.child(f"near_labels_{round_no}")
+        spread.groupBy("movie_id").agg(F.min("user_label").alias("near")).write.mode("overwrite").parquet(near)
+        near_labels = spark.read.parquet(near)
+        named = near_labels.select(F.col("movie_id").alias("near"), F.col("near").alias("label"))
+        new_labels = join_dimension(near_labels, named, "near").select("movie_id", "label")
         path = run.child(f"labels_{round_no}")
         new_labels.write.mode("overwrite").parquet(path)
         new_labels = spark.read.parquet(path)

@@ -1,6 +1,7 @@
 """Legal but extreme input, and settings that change between runs."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import ascii_id
 from cinelake.operators import upsert
 from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
-from cinelake.plans import ingest, models, summaries
+from cinelake.plans import graph, ingest, models, summaries
 from cinelake.sources.titles import clean_titles
 from cinelake.sinks.tables import create_table_once
 from cinelake.streaming import lake_streams
@@ -138,3 +139,13 @@ def test_a_named_database_keeps_one_summary(spark):
     first = summaries.title_summary(spark, folder, database).count()
     assert summaries.title_summary(spark, folder, database).count() == first > 0
     assert sorted(t.name for t in spark.catalog.listTables(database)) == ["enriched_ratings", "title_summary"]
+
+
+def test_labels_cross_a_long_chain_in_few_rounds(spark):
+    run = new_run(spark, "chain")
+    links = [(u, m) for u in range(1, 60) for m in (u, u + 1)] + [(100, 200)]
+    edges = spark.createDataFrame(links, "user_id long, movie_id long")
+    movies, users = graph.label_components(spark, edges, run, 2)
+    assert {r.movie_id: r.label for r in movies.collect()} == {m: 1 for m in range(1, 61)} | {200: 200}
+    assert {r.user_id: r.label for r in users.collect()} == {u: 1 for u in range(1, 60)} | {100: 200}
+    assert len(list(Path(run.path.removeprefix("file:")).glob("labels_*"))) <= 9
