@@ -27,9 +27,9 @@ from cinelake.operators.joins import broadcast_if_bounded
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# Documents in the sample that estimates how frequent tokens are.  The estimate
-# only orders tokens and weighs costs; it never decides what is found.
-FREQUENCY_SAMPLE = 10_000
+# Entries of the table of frequent tokens that every task holds (8 bytes each).  It only
+# orders tokens and weighs costs; it never decides what is found.
+FREQUENT_TOKENS = 4_000_000
 # Tokens of a candidate's whole set that cost as much as reading one prefix entry.
 TOKENS_PER_ENTRY = 8
 
@@ -74,25 +74,41 @@ def choose_prefix(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> tu
     return tokens[order[: shortest + best]], best + 1
 
 
-def _frequent_tokens(docs: DataFrame, text_col: str, sample: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens found in three or more documents of a sample, and their estimated frequency.
+def _cells(tokens: np.ndarray) -> np.ndarray:
+    """The upper half of each token, by which tokens are counted; sorted if ``tokens`` are."""
+    return (tokens >> np.uint64(32)).astype(np.uint32)
 
-    A sample of fixed size has a bounded number of tokens, whatever the corpus.
-    """
-    n = docs.count()
-    drawn = docs.where(F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1 << 30)) < min(1.0, sample / max(n, 1)) * (1 << 30))
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text).view(np.int64) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets) if sets else [], pa.int64())], ["token"])
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [_cells(shingle_set(text)) for text in batch.column("text").to_pylist()]
+        cells, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *sets]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int32)), pa.array(counts.astype(np.int32))], ["cell", "n"])
+
 
-    # Equal texts are one document here: copies are merged before the join.
-    texts = drawn.select(F.col(text_col).cast("binary").alias("text")).distinct()
-    counts = texts.mapInArrow(tokens, "token long").groupBy("token").count().where("count >= 3").toArrow()
-    token = counts.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(token)
-    return token[order], counts.column("count").to_numpy()[order] * max(1.0, n / sample)
+def _frequent_tokens(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the most frequent tokens of all texts, sorted, and their numbers of texts.
+
+    Every text counts, equal ones once: copies are merged before the join.  Of the
+    tokens found three times or more, those from the least power of two on that leaves
+    at most ``most`` are returned.
+    """
+    same_text = Window.partitionBy(F.xxhash64("text"))
+    repeats = texts.select("id", (F.min("id").over(same_text) < F.col("id")).alias("repeat")).where("repeat").select("id")
+    once = texts.join(broadcast_if_bounded(stored(repeats, "repeats")), "id", "left_anti")
+    counted = once.mapInArrow(_count_cells, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where("n >= 3")
+    frequent = stored(counted, "frequencies")
+    level = F.floor(F.log2("n")).cast("int")
+    kept, least = 0, 3
+    for row in frequent.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += row["count"]
+        if kept > most:
+            least = 2 << row["level"]
+            break
+    table = frequent.where(F.col("n") >= least).toArrow()
+    cells = table.column("cell").to_numpy().view(np.uint32)
+    order = np.argsort(cells)
+    return cells[order], table.column("n").to_numpy()[order].astype(np.float32)
 
 
 def _signer(frequent: np.ndarray, estimate: np.ndarray, percent: int) -> Callable:
@@ -109,8 +125,9 @@ def _signer(frequent: np.ndarray, estimate: np.ndarray, percent: int) -> Callabl
                     continue
                 frequency = np.zeros(len(tokens))
                 if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                    frequency = np.where(frequent[at] == tokens, estimate[at], 0.0)
+                    cells = _cells(tokens)
+                    at = np.minimum(np.searchsorted(frequent, cells), len(frequent) - 1)
+                    frequency = np.where(frequent[at] == cells, estimate[at], 0.0)
                 prefix, matches = choose_prefix(tokens, frequency, percent)
                 required.append(matches)
                 prefixes.append(prefix.view(np.int64))
@@ -194,7 +211,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_components(
-    docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text", sample: int = FREQUENCY_SAMPLE
+    docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text", frequent_tokens: int = FREQUENT_TOKENS
 ) -> DataFrame:
     """Group documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
@@ -204,7 +221,7 @@ def near_duplicate_components(
     alone, as does a text linked with nothing.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    frequent, estimate = _frequent_tokens(docs, text_col, sample)
+    frequent, estimate = _frequent_tokens(texts, frequent_tokens)
     schema = "id long, n int, digest binary, required int, prefix array<long>"
     signed = stored(texts.mapInArrow(_signer(frequent, estimate, percent), schema), "signatures")
 
