@@ -93,9 +93,8 @@ def _frequent_tokens(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
     tokens found three times or more, those from the least power of two on that leaves
     at most ``most`` are returned.
     """
-    same_text = Window.partitionBy(F.xxhash64("text"))
-    repeats = texts.select("id", (F.min("id").over(same_text) < F.col("id")).alias("repeat")).where("repeat").select("id")
-    once = texts.join(broadcast_if_bounded(stored(repeats, "repeats")), "id", "left_anti")
+    firsts = texts.groupBy(F.xxhash64("text")).agg(F.min("id").alias("id")).select("id")
+    once = texts.join(broadcast_if_bounded(stored(firsts, "firsts")), "id", "left_semi")
     counted = once.mapInArrow(_count_cells, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where("n >= 3")
     frequent = stored(counted, "frequencies")
     level = F.floor(F.log2("n")).cast("int")
