@@ -242,6 +242,21 @@ def title_summary_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(target)
 
 
+def export_summary_to_warehouse(spark: SparkSession, data_dir: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Write the title summary through any connector to a new table, and read it back.
+
+    ``options`` name the target and reach the connector unchanged; without any, the
+    rows go to a new folder.  An existing target makes the job fail and stays as it is.
+    The connector must keep column names.
+    """
+    options = options or {"path": new_run(spark, "export").child("title_summary")}
+    clean = titles.clean_titles(titles.decode_title_lines(lake.title_lines(spark, data_dir)))
+    rows = summarize_via_movie_totals(lake.lake_ratings(spark, data_dir).select("movie_id", "rating"), clean)
+    tables.create_table_once(rows, None, fmt, **options)
+    written = spark.read.format(fmt).options(**options).load()
+    return written.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -10,6 +10,7 @@ import pytest
 
 from cinelake.plans import (
     approx,
+    history,
     ingest,
     lake_reports,
     models,
@@ -71,6 +72,9 @@ CASES = [
     (ingest.publish_datasets, ingest.PUBLISHED_COUNTS_SQL),
     (ingest.register_external_tables, ingest.EXTERNAL_TABLES_SQL),
     (ingest.title_summary_direct, ingest.TITLE_SUMMARY_DIRECT_SQL),
+    (ingest.export_summary_to_warehouse, ingest.TITLE_SUMMARY_DIRECT_SQL),
+    (history.rating_history, history.RATING_HISTORY_SQL),
+    (history.reconcile_rating_sources, history.RECONCILED_SOURCES_SQL),
     (sql_views.title_summary_sql, summaries.TITLE_SUMMARY_SQL),
     (models.baseline_biases, models.BASELINE_BIASES_SQL),
     (approx.approx_heavy_hitter_movies, approx.HEAVY_HITTER_MOVIES_SQL),

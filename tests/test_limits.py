@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import ascii_id
 from cinelake.operators import upsert
 from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
-from cinelake.plans import graph, ingest, models, summaries
+from cinelake.plans import graph, history, ingest, models, recommend, summaries
 from cinelake.sources.titles import clean_titles
 from cinelake.sinks.tables import create_table_once
 from cinelake.streaming import lake_streams
@@ -125,6 +125,29 @@ def test_a_reloaded_rating_model_predicts_the_same(spark):
     assert len(first) == len(rows) and again == pytest.approx(first)
 
 
+def test_rating_models_take_any_64_bit_id(spark):
+    far = 3_000_000_000
+    rows = [(far * u, -far * m, float(1 + (u * m) % 5)) for u in range(1, 9) for m in range(1, 7) if u != m]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    asked = spark.createDataFrame([(far, -far), (far, 7), (7, -far)], "user_id long, movie_id long")
+    got = {(r.user_id, r.movie_id): r.prediction for r in models.score_pairs(*models.fit_rating_model(train), asked).collect()}
+    assert 1 <= got.pop((far, -far)) <= 5 and got == {(far, 7): None, (7, -far): None}
+    best = recommend.recommend_unrated(*models.fit_factors(train, "rating", rank=2), train).collect()
+    assert {(r.user_id, r.movie_id, r.rank) for r in best} == {(far * u, -far * u, 1) for u in range(1, 7)}
+
+
+def test_history_is_the_same_whatever_the_order_of_loads(spark):
+    run = new_run(spark, "versions")
+    # Invented loads: the rating changes, stays, becomes unknown and comes back.
+    loads = [(1, 1, r, None, dt.datetime(2004, 1, 1 + i)) for i, r in enumerate([3, 4, 4, None, None, 4])]
+    schema = "user_id long, movie_id long, rating long, date timestamp_ntz, loaded_at timestamp_ntz"
+    for part in (loads[3:], loads[:2], loads[1:3]):
+        history.extend_rating_history(spark, run.table("h"), spark.createDataFrame(part, schema), run.child("staging"))
+    got = history.rating_versions(spark.table(run.table("h"))).orderBy("version").collect()
+    days = [(r.rating, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got]
+    assert days == [(3, 1, 2), (4, 2, 4), (None, 4, 6), (4, 6, None)]
+
+
 def test_a_target_named_by_options_is_not_replaced(spark):
     path = new_run(spark, "options").child("summary")
     create_table_once(spark.range(3), None, "parquet", path=path)
