@@ -66,11 +66,15 @@ def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.summarize_via_movie_totals(parsed_ratings(spark, data_dir), known_titles(spark, data_dir))
 
 
+def summarize_sources(parsed: DataFrame, lake_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """The title summary over parsed ratings and lake ratings together."""
+    cols = ["movie_id", "user_id", "rating", "date"]
+    return summary.summarize_via_movie_totals(parsed.select(*cols).unionByName(lake_rows.select(*cols)), clean)
+
+
 def combined_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title summary over parsed block text and lake ratings together."""
-    cols = ["movie_id", "user_id", "rating", "date"]
-    both = parsed_ratings(spark, data_dir).select(*cols).unionByName(lake.lake_ratings(spark, data_dir).select(*cols))
-    return summary.summarize_via_movie_totals(both, known_titles(spark, data_dir))
+    return summarize_sources(parsed_ratings(spark, data_dir), lake.lake_ratings(spark, data_dir), known_titles(spark, data_dir))
 
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from cinelake.plans import (
     approx,
+    erasure,
     history,
     ingest,
     lake_reports,
@@ -73,6 +74,7 @@ CASES = [
     (ingest.register_external_tables, ingest.EXTERNAL_TABLES_SQL),
     (ingest.title_summary_direct, ingest.TITLE_SUMMARY_DIRECT_SQL),
     (ingest.export_summary_to_warehouse, ingest.TITLE_SUMMARY_DIRECT_SQL),
+    (erasure.erase_users, erasure.ERASED_ROWS_SQL),
     (history.rating_history, history.RATING_HISTORY_SQL),
     (history.reconcile_rating_sources, history.RECONCILED_SOURCES_SQL),
     (sql_views.title_summary_sql, summaries.TITLE_SUMMARY_SQL),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import ascii_id
 from cinelake.operators import upsert
 from cinelake.operators.summary import enrich_ratings, summarize_titles, summarize_via_movie_totals
-from cinelake.plans import graph, history, ingest, models, recommend, summaries
+from cinelake.plans import erasure, graph, history, ingest, models, recommend, summaries
+from cinelake.sources import lake
 from cinelake.sources.titles import clean_titles
 from cinelake.sinks.tables import create_table_once
 from cinelake.streaming import lake_streams
@@ -148,6 +149,25 @@ def test_history_is_the_same_whatever_the_order_of_loads(spark):
     assert days == [(3, 1, 2), (4, 2, 4), (None, 4, 6), (4, 6, None)]
 
 
+def test_erasing_finds_malformed_lines_and_nothing_twice(spark):
+    run, again = new_run(spark, "erase"), new_run(spark, "erase_again")
+    # Invented lines: user 7 in several spellings, among lines that must stay.
+    gone = ["7,5,2004-01-01", " 007 ,x", "７", "7,,,"]
+    kept = ["7:", "77,5,2004-01-01", "x7,5,2004-01-01", "", "0,1,2004-01-01"]
+    lines = [(i, "ratings_1.txt", i, text) for i, text in enumerate(kept[:1] + gone + kept[1:], 1)]
+    text = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string")
+    moment = dt.datetime(2004, 1, 1)
+    stored = spark.createDataFrame([(1, u, 3, moment, 2, moment) for u in (7, 8)], lake_streams.LAKE_SCHEMA)
+    titles = spark.createDataFrame([(7, 2000, "Made up")], "movie_id long, year_of_release long, title string")
+    ids = spark.createDataFrame([(7,)], "erased long")
+    report = {tuple(r) for r in erasure.erase_to(text, stored, titles, ids, run).collect()}
+    assert report == {("text", 1, 9, 4, 1), ("lake", 2, 2, 1, 1)}
+    rest = lake.rating_lines(spark, run.path), lake.lake_ratings(spark, run.path)
+    assert [r.line for r in rest[0].orderBy("line_id").collect()] == kept
+    assert {(r.erased, r.users) for r in erasure.erase_to(*rest, titles, ids, again).collect()} == {(0, 0)}
+    assert spark.table(run.table("title_summary")).first().votes_number == 2
+
+
 def test_a_target_named_by_options_is_not_replaced(spark):
     path = new_run(spark, "options").child("summary")
     create_table_once(spark.range(3), None, "parquet", path=path)
