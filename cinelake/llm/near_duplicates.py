@@ -172,19 +172,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _similar_from(a: str, b: str, percent: int, first: bool) -> Column:
     """Whether two sets that share this token can be similar enough.
 
-    Shared tokens before it have a lower rank in both prefixes; those from here on are
-    among the matches left in either prefix and the rest of that set.  If this is to be
-    the ``first`` shared token, none came before, all required matches must still
-    follow, and what is shared beyond the prefixes is in the rest of the one that ends
-    first.
+    Shared tokens before it have a lower rank in both prefixes.  Those from here on are
+    among the matches left in both, up to the end of the prefix that ends first, and
+    then in the rest of that set.  The other prefix may go on with tokens of that rest,
+    which are no matches, so the larger rest is the safe bound.  If this is to be the
+    ``first`` shared token, none came before and all required matches must still follow.
     """
     x, y = ({c: F.col(f"{side}.{c}") for c in ("n", "rank", "matches", "required", "rest")} for side in (a, b))
     enough = lambda shared: (100 + percent) * shared >= percent * (x["n"] + y["n"])
-    following = F.least(*[v["matches"] - v["rank"] + v["rest"] for v in (x, y)])
+    left = F.least(x["matches"] - x["rank"], y["matches"] - y["rank"])
+    following = left + F.greatest(x["rest"], y["rest"])
     if not first:
         return enough(F.least(x["rank"], y["rank"]) + following)
-    left = F.least(x["matches"] - x["rank"], y["matches"] - y["rank"])
-    return enough(following) & enough(left + F.greatest(x["rest"], y["rest"])) & (left >= F.least(x["required"], y["required"]))
+    return enough(following) & (left >= F.least(x["required"], y["required"]))
 
 
 def _sharing(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
@@ -234,6 +234,7 @@ def near_duplicate_components(
     shared = (
         entries.withColumn("low", F.min("set_hash").over(same_token))
         .withColumn("high", F.max("set_hash").over(same_token))
+        .withColumn("fewest", F.min("required").over(same_token))
         .where("low < high")
         .join(classes.select("id"), "id", "left_semi")
     )
@@ -245,7 +246,8 @@ def near_duplicate_components(
         F.lag("token").over(in_order).alias("previous"),
         F.count("*").over(in_document).alias("matches"),
     )
-    prefixes = stored(ranked.where("matches >= required").select("token", "previous", "id", "n", "pos", "rank", "matches", "required", "rest"), "prefixes")
+    # A pair must share the smaller of its two required numbers, so the partners' count too.
+    prefixes = stored(ranked.where("matches >= fewest").select("token", "previous", "id", "n", "pos", "rank", "matches", "required", "rest"), "prefixes")
 
     # The pivot of a token has the fewest rarer tokens, so it's likely what the others were copied from.
     state = ["id", "n", "rank", "matches", "required", "rest"]

@@ -41,6 +41,20 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_extended_copies_stay_with_their_original(spark):
+    draw = random.Random(8)
+    own = lambda k: [f"w{draw.randrange(10**9)}" for _ in range(k)]
+    texts, expected = [], {}
+    for added in (45, 60, 90, 120):  # similarities of 0.92, 0.89, 0.85 and 0.81
+        for copies in (2, 3, 6):
+            original = own(504)
+            first = len(texts)
+            texts += [" ".join(original), *(" ".join(original + own(added)) for _ in range(copies))]
+            expected |= dict.fromkeys(range(first, len(texts)), first)
+    got = near_duplicates.near_duplicate_components(_frame(spark, texts)).collect()
+    assert {r.id: r.component_id for r in got} == expected
+
+
 def test_repeated_lines_stay_in_the_largest_id(spark):
     line = "This line is long enough to be compared with others."
     texts = [f"own {i}\n  {line.upper() if i % 2 else line}\t" for i in range(5)] + [None, "", "short\nshort", line + "!"]
