@@ -32,17 +32,19 @@ BLOCK = 16_384
 QUERY_BLOCK = 20_000
 
 
-def pivot_places(vectors: np.ndarray, pivots: np.ndarray, longest: float, kept: int) -> tuple[np.ndarray, np.ndarray]:
+def pivot_places(vectors: np.ndarray, pivots: np.ndarray, longest: float, kept: int, queries: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's ``kept`` nearest pivots, nearest first; and every pivot's place.
 
     The largest inner product is the nearest vector once each gets one more dimension
-    that brings it to the length of the longest.
+    that brings it to the length of the longest.  For ``queries`` that dimension is 0,
+    so that it adds nothing to their inner products.
     """
 
     def level(x: np.ndarray) -> np.ndarray:
         return np.hstack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0))[:, None]])
 
-    near = np.argsort(-(level(vectors) @ level(pivots).T), axis=1, kind="stable")[:, :kept]
+    products = vectors @ pivots.T if queries else level(vectors) @ level(pivots).T
+    near = np.argsort(-products, axis=1, kind="stable")[:, :kept]
     places = np.full((len(vectors), len(pivots)), kept, np.int16)
     np.put_along_axis(places, near, np.arange(near.shape[1], dtype=np.int16)[None, :], axis=1)
     return near, places
@@ -86,7 +88,7 @@ def _searcher(pivots: np.ndarray, longest: float, kept: int, query_ids: np.ndarr
         return table.column("id").to_numpy(), values.reshape(table.num_rows, -1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near, _ = pivot_places(queries, pivots, longest, kept)
+        near, _ = pivot_places(queries, pivots, longest, kept, queries=True)
         best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))] * len(query_ids)
         for ids, vectors in blocks(batches):
             _, places = pivot_places(vectors, pivots, longest, kept)

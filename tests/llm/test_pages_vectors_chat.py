@@ -35,6 +35,18 @@ def test_neighbours_match_brute_force(spark):
         assert [r.vec_id for r in got if r.query_id == q] == np.argsort(-scores)[:5].tolist()
 
 
+def test_long_and_short_vectors_are_found(spark):
+    draw = np.random.default_rng(4)
+    made = draw.normal(size=(4000, 32))
+    made *= draw.lognormal(0, 0.6, (4000, 1)) / np.linalg.norm(made, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    got = vectors.nearest_neighbours(table, table.where("vec_id % 40 = 0")).select("query_id", "vec_id").collect()
+    scores = made[::40] @ made.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    exact = {(40 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    assert len(exact & {tuple(r) for r in got}) >= 0.95 * len(exact)
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Invented turns of a three-party chat.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, None, None)]
