@@ -56,3 +56,20 @@ def test_every_speaker_is_the_assistant_once(spark):
     ann = by_name["ann"]
     assert "<|im_start|>assistant\nHi<|im_end|>" in ann.text and "<|im_start|>user name=bob\nHello" in ann.text
     assert [ann.text[s.start : s.end] for s in ann.trained] == ["Hi"]
+
+
+def test_long_dialogues_are_whole_for_everyone(spark):
+    # Invented turns: numbers with gaps, and turns without a conversation or a number.
+    talk = [(1, 0, "system", "Be kind."), (1, 300, "ann", "Hi"), (1, 600, "bob", "Yes"), (1, 601, "bob", "No"), (1, 900, "cy", "Bye")]
+    lost = [(None, None, "ann", "same")] * 50
+    table = spark.createDataFrame(talk + lost, "conv_id long, turn long, role string, text string")
+    assert {(r.participant, r.part) for r in chat.render_perspectives(table).where("conv_id = 1").collect()} == {("ann", 0), ("bob", 0), ("cy", 0)}
+
+    rows = chat.render_perspectives(table, part_turns=2).collect()
+    parts = {(r.participant, r.part): r for r in rows if r.conv_id == 1}
+    assert set(parts) == {(name, part) for name in ("ann", "bob", "cy") for part in range(3)}
+    scene = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    assert parts["ann", 1].text == scene + "<|im_start|>user name=bob\nYes<|im_end|>\n<|im_start|>user name=bob\nNo<|im_end|>\n"
+    assert parts["ann", 1].trained == [] and parts["ann", 0].text == scene + "<|im_start|>assistant\nHi<|im_end|>\n"
+    assert [parts["cy", 2].text[s.start : s.end] for s in parts["cy", 2].trained] == ["Bye"]
+    assert sorted((r.part, len(r.trained)) for r in rows if r.conv_id is None) == [(part, 2) for part in range(25)]
