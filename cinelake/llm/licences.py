@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.licence_texts import LICENCES
+from cinelake.llm.licence_texts import FULL_TEXT_DIGESTS, LICENCES
 from cinelake.llm.storage import documents
 from cinelake.operators.joins import broadcast_if_bounded
 
@@ -42,14 +42,20 @@ def canonical(text: Column) -> Column:
     return F.trim(words)
 
 
-def known_digests(spark: SparkSession, licences: Sequence[tuple[str, str]]) -> DataFrame:
-    """``digest`` and ``licence`` of each known text."""
+def known_digests(spark: SparkSession, licences: Sequence[tuple[str, str]], digests: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """``digest`` and ``licence`` of each known text, given as a text or by its digest."""
     texts = spark.createDataFrame(list(licences), "licence string, known string")
-    return texts.groupBy(F.sha2(canonical(F.col("known")), 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    given = spark.createDataFrame(list(digests), "licence string, digest string")
+    every = texts.select("licence", F.sha2(canonical(F.col("known")), 256).alias("digest")).unionByName(given)
+    return every.groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def find_licences(
-    docs: DataFrame, licences: Sequence[tuple[str, str]] = LICENCES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    licences: Sequence[tuple[str, str]] = LICENCES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    digests: Sequence[tuple[str, str]] = FULL_TEXT_DIGESTS,
 ) -> DataFrame:
     """Each document's licence and notices.
 
@@ -59,7 +65,7 @@ def find_licences(
     Null, empty and wordless texts have no licence.  Rows that share an id, also a
     null one, are taken together.
     """
-    known = broadcast_if_bounded(known_digests(docs.sparkSession, licences))
+    known = broadcast_if_bounded(known_digests(docs.sparkSession, licences, digests))
     pieces = F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col(text_col).alias("piece"))),
         F.coalesce(F.transform(F.split(text_col, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("piece"))), F.array()),

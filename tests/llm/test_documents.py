@@ -1,6 +1,7 @@
 """Document operators against brute force, on small invented texts with odd rows."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,15 @@ def test_licence_copies_are_recognised(spark):
     assert rows[1].notices == ["LicenseRef-all-rights-reserved"]
 
 
+@pytest.mark.skipif(not Path("/usr/share/common-licenses/MPL-2.0").exists(), reason="needs the system's licence texts")
+def test_full_texts_of_long_licences_are_recognised(spark):
+    names = ["Apache-2.0", "GPL-2", "GPL-3", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "GFDL-1.3"]
+    texts = [Path("/usr/share/common-licenses", name).read_text(encoding="utf-8").upper() for name in names]
+    rows = licences.find_licences(_frame(spark, texts)).orderBy("doc_id").collect()
+    known = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "GFDL-1.3-only"]
+    assert [r.licence for r in rows] == known
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_components(none).count() == 0
