@@ -7,8 +7,6 @@ statement with CTEs; Catalyst plans it exactly like the DataFrame version
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans.summaries import known_titles, parsed_ratings
@@ -32,16 +30,11 @@ FROM totals
 
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], statement: str) -> DataFrame:
-    """Register each DataFrame as a uniquely named temp view and run ``statement``.
+    """Run ``statement``, which refers to the DataFrames as ``{name}`` placeholders.
 
-    ``statement`` refers to the views as ``{name}`` placeholders.
+    Spark names them for this statement only, so no view stays behind in the session.
     """
-    names = {}
-    for name, df in views.items():
-        view = f"{name}_{uuid.uuid4().hex[:8]}"
-        df.createOrReplaceTempView(view)
-        names[name] = view
-    return spark.sql(statement.format(**names))
+    return spark.sql(statement, **views)
 
 
 def title_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:

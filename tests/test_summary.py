@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import decade, rounded_mean
 from cinelake.operators import ranking, summary
-from cinelake.plans import ingest, summaries
+from cinelake.plans import ingest, sql_views, summaries
 from tests.oracle import data_dir
 
 RATINGS = "movie_id bigint, user_id bigint, rating bigint, date timestamp_ntz"
@@ -97,3 +97,12 @@ def test_direct_summary_refuses_an_existing_table(spark, tmp_path):
     except Exception:
         raised = True
     assert raised and spark.table(target).count() == before
+
+
+def test_sql_over_views_leaves_no_view(spark):
+    def temporary():
+        return {t.name for t in spark.catalog.listTables() if t.isTemporary}
+
+    before = temporary()
+    rows = sql_views.sql_over_views(spark, {"numbers": spark.range(3)}, "SELECT sum(id) AS total FROM {numbers}")
+    assert rows.first().total == 3 and temporary() == before
