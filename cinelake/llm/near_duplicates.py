@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.batches import join_classes, text_slices
 from cinelake.llm.storage import documents, stored
 from cinelake.operators.joins import broadcast_if_bounded
 
@@ -34,6 +35,8 @@ FREQUENT_TOKENS = 4_000_000
 TOKENS_PER_ENTRY = 8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Tokens are counted by their upper 32 bits: a range of them, and a place within the range.
+PLACE_BITS = 20
 
 
 def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -79,11 +82,39 @@ def _cells(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(32)).astype(np.uint32)
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of each slice of texts, packed into one row for each range."""
+    edges = np.arange((1 << (32 - PLACE_BITS)) + 1, dtype=np.uint64) << np.uint64(PLACE_BITS)
+    for part in text_slices(batches):
+        cells = np.concatenate([np.empty(0, np.uint32), *(_cells(shingle_set(text.as_py())) for text in part.column("text"))])
+        cells.sort()
+        ends = np.searchsorted(cells, edges).astype(np.int32)
+        places = (cells & np.uint32((1 << PLACE_BITS) - 1)).astype(np.uint32)
+        packed = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(ends * 4), pa.py_buffer(places)])
+        held = pa.array(np.flatnonzero(np.diff(ends)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([held, packed.take(held)], ["range", "places"])
+
+
+def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells found three times or more, from packed rows in the order of their ranges."""
+    counts = np.zeros(1 << PLACE_BITS, np.int32)
+    current = None
+
+    def found() -> pa.RecordBatch:
+        often = np.flatnonzero(counts >= 3)
+        cells = (often + (current << PLACE_BITS)).astype(np.uint32)
+        return pa.RecordBatch.from_arrays([pa.array(cells.view(np.int32)), pa.array(counts[often])], ["cell", "n"])
+
     for batch in batches:
-        sets = [_cells(shingle_set(text)) for text in batch.column("text").to_pylist()]
-        cells, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *sets]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int32)), pa.array(counts.astype(np.int32))], ["cell", "n"])
+        for of_row, places in zip(batch.column("range").to_pylist(), batch.column("places")):
+            if of_row != current:
+                if current is not None:
+                    yield found()
+                    counts[:] = 0
+                current = of_row
+            np.add.at(counts, np.frombuffer(places.as_buffer(), np.uint32), 1)
+    if current is not None:
+        yield found()
 
 
 def _frequent_tokens(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +126,10 @@ def _frequent_tokens(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
     """
     firsts = texts.groupBy(F.xxhash64("text")).agg(F.min("id").alias("id")).select("id")
     once = texts.join(broadcast_if_bounded(stored(firsts, "firsts")), "id", "left_semi")
-    counted = once.mapInArrow(_count_cells, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where("n >= 3")
-    frequent = stored(counted, "frequencies")
+    # A fixed number, as Spark would otherwise count the small packed rows in a few tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = once.mapInArrow(_place_cells, "range int, places binary").repartition(tasks, "range").sortWithinPartitions("range")
+    frequent = stored(placed.mapInArrow(_count_places, "cell int, n int"), "frequencies")
     level = F.floor(F.log2("n")).cast("int")
     kept, least = 0, 3
     for row in frequent.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -112,10 +145,10 @@ def _frequent_tokens(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
 
 def _signer(frequent: np.ndarray, estimate: np.ndarray, percent: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in text_slices(batches):
             sizes, digests, required, prefixes = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                tokens = shingle_set(text)
+            for text in part.column("text"):
+                tokens = shingle_set(text.as_py())
                 sizes.append(len(tokens))
                 digests.append(xxhash.xxh3_128_digest(tokens.tobytes()))
                 if not len(tokens):
@@ -130,7 +163,7 @@ def _signer(frequent: np.ndarray, estimate: np.ndarray, percent: int) -> Callabl
                 prefix, matches = choose_prefix(tokens, frequency, percent)
                 required.append(matches)
                 prefixes.append(prefix.view(np.int64))
-            columns = [batch.column("id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())]
+            columns = [part.column("id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())]
             columns += [pa.array(required, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "required", "prefix"])
 
@@ -138,9 +171,9 @@ def _signer(frequent: np.ndarray, estimate: np.ndarray, percent: int) -> Callabl
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text).view(np.int64) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "tokens"])
+    for part in text_slices(batches):
+        sets = [shingle_set(text.as_py()).view(np.int64) for text in part.column("text")]
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "tokens"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -225,10 +258,11 @@ def near_duplicate_components(
     signed = stored(texts.mapInArrow(_signer(frequent, estimate, percent), schema), "signatures")
 
     # Equal sets are one class, represented by its smallest id.
-    classes = signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
+    classes = stored(signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("members")), "classes")
+    distinct = signed.join(broadcast_if_bounded(classes.select("id")), "id", "left_semi")
     set_hash = F.xxhash64("digest").alias("set_hash")
     rest = (F.col("n") - F.size("prefix")).alias("rest")
-    entries = signed.select("id", "n", "required", rest, set_hash, F.posexplode("prefix").alias("pos", "token"))
+    entries = distinct.select("id", "n", "required", rest, set_hash, F.posexplode("prefix").alias("pos", "token"))
     # A set holds a token once, so even a token of every document is a small part of all entries.
     same_token = Window.partitionBy("token")
     shared = (
@@ -236,7 +270,6 @@ def near_duplicate_components(
         .withColumn("high", F.max("set_hash").over(same_token))
         .withColumn("fewest", F.min("required").over(same_token))
         .where("low < high")
-        .join(classes.select("id"), "id", "left_semi")
     )
     in_document = Window.partitionBy("id")
     in_order = in_document.orderBy("pos")
@@ -281,10 +314,10 @@ def near_duplicate_components(
     more = _verified(candidates, texts, percent)
     groups = connected_components(links.unionByName(more))
 
-    members = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return signed.join(members, "digest", "left").select(
-        "id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+    members = classes.join(groups, "id", "left").select("digest", "members", F.coalesce("component", "id").alias("component_id"))
+    alone = signed.where("n = 0").withColumn("component_id", F.col("id"))
+    every = join_classes(signed.where("n > 0"), stored(members, "members"), "digest").unionByName(alone)
+    return every.select("id", F.col("n").cast("bigint").alias("n_shingles"), "component_id")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
