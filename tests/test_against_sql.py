@@ -82,6 +82,7 @@ CASES = [
     (approx.approx_heavy_hitter_movies, approx.HEAVY_HITTER_MOVIES_SQL),
     (similarity.similar_movies, similarity.SIMILAR_MOVIES_SQL),
     (similarity.top_co_rated_pairs, similarity.TOP_CO_RATED_PAIRS_SQL),
+    (similarity.movie_similarity_at_scale, similarity.MOVIE_SIMILARITY_SQL),
 ]
 
 SLOW_CASES = [
