@@ -1,9 +1,9 @@
 """Ingest: raw rating text and Latin-1 titles to lake datasets and tables.
 
 The parsed lines are staged once as Parquet, partitioned by outcome (typed
-ratings beside quarantined rejects).  Staging cuts the lineage: every later
-output (CSV shards, lake datasets, shard tables) re-reads the stage instead of
-re-parsing, and a lost executor costs only the tasks of the current step.
+ratings beside quarantined rejects) and shard.  Staging cuts the lineage: every later
+output (CSV shards, lake datasets, shard tables) reads its own part of the stage instead
+of parsing again, and a lost executor costs only the tasks of the current step.
 Every output is written in overwrite mode and every table definition is
 replaced, so a run stopped part-way and started again with the same locations
 ends with the same tables and counts as one clean run.
@@ -20,6 +20,7 @@ from cinelake.operators.summary import summarize_via_movie_totals
 from cinelake.plans.parsing import DECODED_TITLES_SQL, LABELLED_LINES_SQL
 from cinelake.plans.summaries import ROUNDED_MEAN_SQL
 from cinelake.sinks import files, tables
+from cinelake.sinks.handover import hand_over
 from cinelake.sources import blocks, csv, lake, titles
 from cinelake.workspace import Run, new_run
 
@@ -40,8 +41,8 @@ def stage_rating_lines(spark: SparkSession, lines: DataFrame, path: str) -> tupl
     unknown = F.raise_error(F.concat(F.lit("No known shard: "), F.coalesce("file_name", F.lit("file without a name"))))
     labelled = labelled.withColumn("shard", F.when(lost, unknown.cast("int")).otherwise(F.col("shard")))
     kept = labelled.select(*blocks.RATING_COLUMNS, "file_name", "line_no", "line", "reason", "outcome")
-    kept.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    staged = spark.read.parquet(path)
+    kept.write.mode("overwrite").partitionBy("outcome", "shard").parquet(path)
+    staged = spark.read.schema(kept.schema).parquet(path)
     ratings = staged.where(F.col("outcome") == blocks.RATING).select(*blocks.RATING_COLUMNS)
     rejects = staged.where(F.col("outcome") == blocks.REJECT).select(*blocks.REJECT_COLUMNS)
     return ratings, rejects
@@ -247,14 +248,12 @@ def export_summary_to_warehouse(spark: SparkSession, data_dir: str, fmt: str = "
 
     ``options`` name the target and reach the connector unchanged; without any, the
     rows go to a new folder.  An existing target makes the job fail and stays as it is.
-    The connector must keep column names.
+    See :func:`cinelake.sinks.handover.hand_over` for how values are checked.
     """
     options = options or {"path": new_run(spark, "export").child("title_summary")}
     clean = titles.clean_titles(titles.decode_title_lines(lake.title_lines(spark, data_dir)))
     rows = summarize_via_movie_totals(lake.lake_ratings(spark, data_dir).select("movie_id", "rating"), clean)
-    tables.create_table_once(rows, None, fmt, **options)
-    written = spark.read.format(fmt).options(**options).load()
-    return written.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
+    return hand_over(rows, fmt, options, new_run(spark, "handover").path)
 
 
 # ---------------------------------------------------------------------------

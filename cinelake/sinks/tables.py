@@ -5,39 +5,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.sinks.handover import hand_over
+from cinelake.workspace import new_run
+
 
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Store ``df`` as table ``name``, replacing any earlier table of that name."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def _readable(spark: SparkSession, fmt: str, options: Mapping[str, str]) -> bool:
-    try:
-        spark.read.format(fmt).options(**options).load()
-    except PySparkException:
-        return False
-    return True
-
-
 def create_table_once(df: DataFrame, name: str | None, fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` to a new table; fail, leaving any existing table unchanged.
 
     ``name`` is a table of Spark's catalog.  For a warehouse connector leave it None and
     name the remote table in the connector's ``options``: the catalog doesn't know the
-    remote tables.  A target that the connector can read exists, so it is refused here,
-    as some connectors would replace it.
+    remote tables.  The rows are then handed over with a check of their values.
     """
-    if name is None and _readable(df.sparkSession, fmt, options):
-        raise FileExistsError(f"The target of the {fmt} connector already exists")
-    writer = df.write.format(fmt).options(**options).mode("errorifexists")
     if name is None:
-        writer.save()
+        hand_over(df, fmt, options, new_run(df.sparkSession, "handover").path)
     else:
-        writer.saveAsTable(name)
+        df.write.format(fmt).options(**options).mode("errorifexists").saveAsTable(name)
 
 
 def register_external_tables(

@@ -10,13 +10,12 @@ Forward fill without a whole-file window
 A window over a whole file would run each file in one task.  Instead the lines
 are cut into chunks of ``chunk_lines`` consecutive line numbers:
 
-1. an aggregate over the header lines only keeps the last header of each
-   chunk that has one (a small table);
-2. a window over those rows, per file, finds the next chunk with a header,
-   and the chunks in between are listed with the header they inherit;
-3. a window bounded to one chunk fills the headers inside it, and the
-   inherited header covers the lines before the chunk's first header.
+1. an aggregate keeps the last header of each chunk, if it has one (a small table);
+2. a window over those rows, per file, carries the last header on to the next chunks;
+3. a window bounded to one chunk fills the headers inside it, and the carried
+   header covers the lines before the chunk's first header.
 
+The lines are read twice, once for the small table and once for the result.
 The lines are shuffled once, by (file, chunk), and no task sorts more than one
 chunk per key.  Keys never cross files: lines before a file's first header have
 no block.
@@ -78,28 +77,10 @@ def with_block_keys(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINE
         "header", header
     )
 
-    # The last header of each chunk that has one.  Only header rows reach this
-    # aggregate; max() over structs compares line_no first.
-    last_header = (
-        keyed.where(F.col("kind") == HEADER)
-        .groupBy("file_name", "chunk")
-        .agg(F.max("header").alias("last_header"))
-    )
-    last_chunk = keyed.groupBy("file_name").agg(F.max("chunk").alias("last_chunk"))
-    # Chunks after a header chunk, up to and including the next header chunk
-    # (or the file's last chunk), start inside that header's block.
-    following = Window.partitionBy("file_name").orderBy("chunk")
-    # One row per file on the right: a small table that Spark (or adaptive
-    # execution, from runtime sizes) broadcasts without a counting pass.
-    spans = last_header.withColumn("next_chunk", F.lead("chunk").over(following)).join(last_chunk, "file_name")
-    first = F.col("chunk") + 1
-    last = F.coalesce(F.col("next_chunk"), F.col("last_chunk"))
-    # sequence() would count down when first > last; such spans are empty.
-    carried = spans.select(
-        "file_name",
-        F.explode(F.when(first <= last, F.sequence(first, last))).alias("chunk"),
-        F.col("last_header").alias("carried"),
-    )
+    # max() over structs compares line_no first and skips nulls.
+    chunks = keyed.groupBy("file_name", "chunk").agg(F.max("header").alias("last_header"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select("file_name", "chunk", F.last("last_header", ignorenulls=True).over(earlier).alias("carried"))
 
     within = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -2,7 +2,9 @@
 
 A DataFrame has no row order, but within one split the text reader emits
 lines in file order and ``monotonically_increasing_id`` (taken right after
-the scan, before any shuffle) increases along them.  A small table with one
+the scan, before any shuffle) increases along them.  The tagged lines are stored
+first: a second scan of the text might cut the files at other places, for example
+after the cluster was resized.  Then a small table with one
 row per (file, split) holds each split's line count; a running sum over the
 splits of a file, ordered by split offset, gives the number of lines before
 each split.  A line's number is that offset plus its place in the split.
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
+from cinelake.workspace import new_run
 
 def with_file_split(text: DataFrame) -> DataFrame:
     """A text scan's lines with their file path and split offset (batch or stream)."""
@@ -35,8 +37,13 @@ def with_split_position(text: DataFrame) -> DataFrame:
     return with_scan_sequence(with_file_split(text))
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no`` (1-based) and ``line`` for tagged text rows."""
+def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, ``line_no`` (1-based) and ``line`` for tagged text rows.
+
+    The rows are read once and stored in ``folder``, replacing what it holds.
+    """
+    tagged.write.mode("overwrite").parquet(folder)
+    tagged = tagged.sparkSession.read.schema(tagged.schema).parquet(folder)
     splits = tagged.groupBy("file_path", "split").agg(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq")
     )
@@ -54,7 +61,10 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Numbered lines of text files; lines end at '\\n' only, so a CR stays in the line."""
+def read_text_lines(spark: SparkSession, paths: str | list[str], folder: str | None = None) -> DataFrame:
+    """Numbered lines of text files; lines end at '\\n' only, so a CR stays in the line.
+
+    The scanned lines are stored in ``folder``, or in a new run folder.
+    """
     text = spark.read.option("lineSep", "\n").text(paths)
-    return number_lines(with_split_position(text))
+    return number_lines(with_split_position(text), folder or new_run(spark, "lines").child("scanned"))

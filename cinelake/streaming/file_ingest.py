@@ -28,7 +28,7 @@ def ingest_rating_files(spark: SparkSession, source: str, root: str, checkpoint:
     tagged = with_file_split(text)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(with_scan_sequence(batch)).withColumn("line_id", F.lit(None).cast("bigint"))
+        lines = number_lines(with_scan_sequence(batch), f"{root}/_lines/batch_id={batch_id}").withColumn("line_id", F.lit(None).cast("bigint"))
         labelled = blocks.label_rating_lines(lines)
         keep = labelled.where(F.col("outcome").isin(blocks.RATING, blocks.REJECT))
         stage = f"{root}/_stage/batch_id={batch_id}"
