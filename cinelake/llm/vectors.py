@@ -113,7 +113,8 @@ def nearest_neighbours(
     precision; ties go to the smaller id.  With fewer candidates, all are returned.
 
     Null and zero vectors, those with null or non-finite components, those without an
-    id, and those of another length than most pivots take no part.
+    id, and those of another length than most pivots take no part.  Repeated rows are
+    found as often as they come.  Without usable vectors the result is empty.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -124,8 +125,10 @@ def nearest_neighbours(
 
     members, asked = usable(vectors), usable(queries)
     chosen = members.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
+    if not chosen:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lengths = [len(row.vector) for row in chosen]
-    length = max(set(lengths), key=lengths.count) if lengths else 0
+    length = max(set(lengths), key=lengths.count)
     pivot_vectors = np.array([row.vector for row in chosen if len(row.vector) == length], float).reshape(-1, length)
     members, asked = (rows.where(F.size("vector") == length) for rows in (members, asked))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
