@@ -6,8 +6,8 @@ toxic text too.  Non-negative positive-unlabelled learning corrects for that: wi
 unlabelled risk less ``prior`` times the toxic one, and when overfitting drives
 that difference below zero, the step is reversed.
 
-The features are the beginnings of words, which catch inflected and lengthened
-forms.  Several numpy classifiers learn from separate samples of unlabelled text,
+The features are whole words, however short, and the beginnings of longer ones,
+which catch inflected and lengthened forms.  Several numpy classifiers learn from separate samples of unlabelled text,
 each in a task of its own, and their mean scores the whole corpus.
 """
 
@@ -32,26 +32,28 @@ THRESHOLD = 0.7
 CLASSIFIERS = 4
 # Examples per classifier: at most about this many toxic and this many unlabelled texts.
 SAMPLE = 4_000
-MAX_FEATURES = 2_000
-# How much more frequent a word beginning must be in toxic text than elsewhere.
+# Word features per classifier, those that tell most about toxic text.
+MAX_FEATURES = 10_000
+# How much more frequent a word feature must be in toxic text than elsewhere.
 MIN_LIFT = 4.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of word beginnings; ``score`` is a probability."""
+    """Weights of words and word beginnings; ``score`` is a probability."""
 
     weights: dict[bytes, float]
     bias: float
 
     def score(self, text: bytes | None) -> float:
-        logit = self.bias + sum(self.weights[f] for f in self.weights.keys() & word_beginnings(text))
+        logit = self.bias + sum(self.weights[f] for f in self.weights.keys() & word_features(text))
         return float(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
 
 
-def word_beginnings(text: bytes | None) -> set[bytes]:
+def word_features(text: bytes | None) -> set[bytes]:
+    """The distinct words of a text and the beginnings of the longer ones."""
     words = set((text or b"").translate(WORD_BYTES).split())
-    return {w[:n] for n in PREFIX_BYTES for w in words if len(w) >= n}
+    return words | {w[:n] for n in PREFIX_BYTES for w in words if len(w) > n}
 
 
 def fit_nnpu(
@@ -78,7 +80,7 @@ def fit_nnpu(
     return weights[:-1], float(weights[-1])
 
 
-def _trainer(prior: float) -> Callable[[pa.Table], pa.Table]:
+def _trainer(prior: float, max_features: int) -> Callable[[pa.Table], pa.Table]:
     """Fit one classifier on one bounded sample."""
 
     def train(sample: pa.Table) -> pa.Table:
@@ -86,7 +88,7 @@ def _trainer(prior: float) -> Callable[[pa.Table], pa.Table]:
         texts, toxic = sample.column("text"), sample.column("confirmed").to_numpy()[order]
         counts = {True: Counter(), False: Counter()}
         for i, label in zip(order, toxic):
-            counts[bool(label)].update(word_beginnings(texts[int(i)].as_py()))
+            counts[bool(label)].update(word_features(texts[int(i)].as_py()))
         n_toxic, n_other = toxic.sum(), (~toxic).sum()
         lifted = []
         for feature, count in counts[True].items():
@@ -94,9 +96,9 @@ def _trainer(prior: float) -> Callable[[pa.Table], pa.Table]:
             rate, usual = (count - np.sqrt(count)) / (n_toxic + 1), (counts[False][feature] + 0.5) / (n_other + 1)
             if rate >= MIN_LIFT * usual:
                 lifted.append((rate * np.log(rate / usual), feature))
-        names = [f for _, f in sorted(lifted, reverse=True)[:MAX_FEATURES]]
+        names = [f for _, f in sorted(lifted, reverse=True)[:max_features]]
         index = {f: i for i, f in enumerate(names)}
-        entries = [(row, index[f]) for row, i in enumerate(order) for f in index.keys() & word_beginnings(texts[int(i)].as_py())]
+        entries = [(row, index[f]) for row, i in enumerate(order) for f in index.keys() & word_features(texts[int(i)].as_py())]
         rows, features = np.array(entries, np.int64).reshape(-1, 2).T
         weights, bias = fit_nnpu(rows, features, toxic, len(names), prior)
         return pa.table({"feature": pa.array([*names, None], pa.binary()), "weight": [*weights.tolist(), bias]})
@@ -105,13 +107,20 @@ def _trainer(prior: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, classifiers: int = CLASSIFIERS, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    classifiers: int = CLASSIFIERS,
+    sample: int = SAMPLE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from ``labels`` (id and ``toxic``) and the texts of ``docs``.
 
     Every classifier gets the same toxic texts, about ``sample`` at most, and as many
-    unlabelled texts of its own, drawn by hash of the id from all documents.  The
-    prior is the toxic share of the labels.
+    unlabelled texts of its own, drawn by hash of the id from all documents.  It weighs
+    ``max_features`` words and word beginnings at most.  The prior is the toxic share
+    of the labels.  Repeated rows count as often as they occur.
     Null labels and texts are left out.  Without any toxic text, every score is 0.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
@@ -132,7 +141,7 @@ def train_toxicity(
     examples = toxic_texts.unionByName(
         texts.where(drawn(n_docs, classifiers * sample)).select(F.lit(False).alias("confirmed"), *example, own.alias("classifier"))
     )
-    fitted = examples.groupBy("classifier").applyInArrow(_trainer(n_toxic / n_known), "feature binary, weight double")
+    fitted = examples.groupBy("classifier").applyInArrow(_trainer(n_toxic / n_known, max_features), "feature binary, weight double")
     weights: Counter = Counter()
     for feature, weight in fitted.collect():
         weights[None if feature is None else bytes(feature)] += weight / classifiers
