@@ -107,18 +107,18 @@ LICENCES = [
     *NOTICES,
 ]
 
-# Long licences, by the SHA-256 of their full text in the canonical form of `licences.canonical`.
+# Long licences, by the SHA-256 of their full text in canonical form, without the owner's lines (see `licences`).
 # They change whenever that form does.
 FULL_TEXT_DIGESTS = [
-    ("Apache-2.0", "6074c3536c43b739207170b87d1681477d0f07374ed3d862ba461334cce848e3"),
+    ("Apache-2.0", "036b5ff6d47b44974c624da95e5bf0ac7ddfe5030e41dfa7ff8ac0c1daa9f32b"),
     ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"),
-    ("GFDL-1.2-only", "878cfe5fabeb09cbc68d84beac0bfb2f31b7f9bbbf599131c2ceabba9cd3f6a5"),
-    ("GFDL-1.3-only", "d2355cb69fca20527f58f6e3ac2707bacfcba28f7f77551fdf735af99e181547"),
-    ("GPL-1.0-only", "9474e8e9aed382bb11dd84ccd9cb0456c8b7434ba9347192e00e7181c04a553d"),
-    ("GPL-2.0-only", "e1809707c37f4fec92ef40d38153f9fa484a134ba425943128ecab1e143f15f3"),
-    ("GPL-3.0-only", "6db060c62f6bf3b93d35325046264d25b23173f36c72d9aa9e9848d2640ee9af"),
-    ("LGPL-2.0-only", "1f1ace2d2c5e80547f3f0517299934f8d456c17a9a9939250e76087b010f5614"),
-    ("LGPL-2.1-only", "6eacb2e57ceb0cc63a48b9b4e3181e4b691c27408dfd80dc12bafc4bffff46b5"),
+    ("GFDL-1.2-only", "58b6ebdf2bd26f81dd551d8efda909bfbc8914ce77996a5c289c28616b91ceeb"),
+    ("GFDL-1.3-only", "c4f8ea2b5247ab1ff721ce8255137250d4c14f50a0fb68c00fd793f496ced65e"),
+    ("GPL-1.0-only", "ec8a6b7d70e9f225b63d3962ed5b4721373f5535d7b967a06722b0d621f6892a"),
+    ("GPL-2.0-only", "331b500eb3c5ee796906547305df82fff4a35b3aa03c1d3ea84d32078292b2e6"),
+    ("GPL-3.0-only", "3c39b58d51baf32b2a21a55c429305f51cfd82e53cad05134293933580b4cd84"),
+    ("LGPL-2.0-only", "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908"),
+    ("LGPL-2.1-only", "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891"),
     ("LGPL-3.0-only", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
     ("MPL-1.1", "a1b36de49a400e3d3385d5987188db954a084f9876243aa7207cd91de3f24a7b"),
     ("MPL-2.0", "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d"),
