@@ -2,9 +2,9 @@
 
 Only headers are compared: pages are grouped by the SHA-1 of their payload, the
 smallest page id of a group becomes the response, and the others become revisit
-records that refer to it.  Every record gets fresh headers.  Spark writes the files,
-so they land in any storage it reaches, and a lost task leaves no half-written
-archive behind.
+records that refer to it.  Every record gets fresh headers and is a gzip member of
+its own, so that readers can start at any record.  Spark writes the files, so they
+land in any storage it reaches, and a lost task leaves no half-written archive behind.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.batches import text_slices
 from cinelake.llm.storage import scratch_path, stored
 from cinelake.sources.lake import read_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Records end with two line breaks, which the text writer puts after each value.
 RECORD_END = "\r\n\r\n"
+# The text writer ends each value with a separator.  A gzip member ends with the upper byte of its
+# content's length, which is zero below 16 MiB, so that byte can be the separator.
+MEMBER_END = "\0"
 RECORDS_PER_ARCHIVE = 5_000
 
 
@@ -52,6 +55,18 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
     return headers.join(originals, "digest", "left").withColumn("original", repeats)
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is ``MEMBER_END``."""
+    for batch in text_slices(batches, "record"):
+        members = []
+        for record in batch.column("record").to_pylist():
+            member = gzip.compress(record, 6, mtime=0)
+            if member[-1]:  # a record of 16 MiB or more; an empty member behind it ends with zero
+                member += gzip.compress(b"", mtime=0)
+            members.append(member[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_bytes: int = 0, written: dt.datetime | None = None
 ) -> None:
@@ -90,9 +105,11 @@ def write_archives(
         line("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n"),
         "block",
+        F.lit(RECORD_END),
     )
-    writer = page.withColumn("block", block).select(record.alias("value")).write
-    writer.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    records = page.withColumn("block", block).select(record.cast("binary").alias("record"))
+    members = records.mapInArrow(_compress, "member binary").select(F.col("member").cast("string"))  # the bytes stay as they are
+    members.write.option("lineSep", MEMBER_END).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
