@@ -3,12 +3,13 @@
 Each source gets a target number of words.  A document of a source with target
 rate ``r`` is taken ``floor(r)`` times, and once more with a probability equal to
 the rest.  Independent draws would scatter the totals, so the draws depend on each
-other (the pivotal method): two documents pool their probabilities, and a random
-transfer leaves one of them decided and the other with what remains.  Documents
-are paired within blocks of similar size; each block leaves one undecided
-document, and these meet again in blocks of blocks, a reduction tree that ends
-with one document per source.  A source's total thus misses its target by about
-one document, however many it has.
+other (the pivotal method): a random transfer of expected words between two documents
+leaves one of them decided and the other with what remains.  Documents are paired
+within blocks of similar size; each block leaves one undecided document, and these
+meet again in blocks of blocks, a reduction tree that ends with one pool per source.
+One block of every size waits for that pool, which goes from long to short documents,
+so the last draw is about a short one.  A source's total thus misses its target by
+about one short document, however many documents it has.
 
 Everything is a DataFrame expression.  Random numbers are hashes of the documents
 they decide about, so a rerun gives the same mix.
@@ -62,27 +63,29 @@ def _chance(*parts: Column) -> Column:
 
 
 def _pool(state: Column, unit: Column) -> Column:
-    """Pool the undecided document with the next one; one of the two is decided."""
+    """Move expected words between the undecided document and the next; one of the two is decided."""
     held = state["held"]
-    total = held["chance"] + unit["chance"]
-    draw = _chance(held["row"], unit["row"])
-    next_holds = F.when(total < 1, draw * total < unit["chance"]).otherwise(draw * (2 - total) < 1 - unit["chance"])
-    taken = total >= 1
+    # Words that the held document can gain from the other, and those it can lose to it.
+    room, stock = (1 - held["chance"]) * held["size"], held["chance"] * held["size"]
+    other_room, other_stock = (1 - unit["chance"]) * unit["size"], unit["chance"] * unit["size"]
+    gain, loss = F.least(room, other_stock), F.least(stock, other_room)
+    gains = _chance(held["row"], unit["row"]) * (gain + loss) < loss
+    next_holds = F.when(gains, room <= other_stock).otherwise(stock <= other_room)
+    moved = F.when(gains, gain).otherwise(-loss)
 
     def field(name: str, holder: bool) -> Column:
         return F.when(next_holds == F.lit(holder), unit[name]).otherwise(held[name]).alias(name)
 
-    remainder = F.when(taken, total - 1).otherwise(total)
+    left = F.when(next_holds, unit["chance"] - moved / unit["size"]).otherwise(held["chance"] + moved / held["size"])
+    extra = (gains == next_holds).cast("int")  # the held one is full after a gain, the next one after a loss
     return F.struct(
-        F.struct(*[field(c, True) for c in ("size", "tie", "row")], remainder.alias("chance")).alias("held"),
-        F.concat(
-            state["decided"], F.array(F.struct(field("size", False), field("row", False), taken.cast("int").alias("extra")))
-        ).alias("decided"),
+        F.struct(*[field(c, True) for c in ("order", "size", "row")], F.greatest(F.lit(0.0), F.least(F.lit(1.0), left)).alias("chance")).alias("held"),
+        F.concat(state["decided"], F.array(F.struct(field("size", False), field("row", False), extra.alias("extra")))).alias("decided"),
     )
 
 
 def _settle(units: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Decide all but one document of every block, pairing neighbours in size."""
+    """Decide all but one document of every block, from long to short ones."""
     row_type = units.schema["unit"].dataType["row"].dataType.simpleString()
     none_decided = F.array().cast(f"array<struct<size:bigint,row:{row_type},extra:int>>")
     block = F.array_sort(F.collect_list("unit"))
@@ -92,6 +95,10 @@ def _settle(units: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored(folded.select(*keys, "state.*"), "mix-blocks")
 
 
+def _decided(settled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return settled.select(*keys, F.explode("decided").alias("one"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = SOURCE_WEIGHTS,
@@ -128,7 +135,8 @@ def mix_sources(
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     small = broadcast_if_bounded(strata, MAX_BROADCAST_STRATA)
     per_source = ["source", "source_size", "target", "whole"]
-    unit = F.struct("size", F.xxhash64("id", F.lit("order")).alias("tie"), F.struct("id").alias("row"), (rate - F.floor(rate)).alias("chance"))
+    order = F.struct((-F.col("size")).alias("length"), F.xxhash64("id", F.lit("order")).alias("tie"))
+    unit = F.struct(order.alias("order"), "size", F.struct("id").alias("row"), (rate - F.floor(rate)).alias("chance"))
     units = (
         sized.alias("d")
         .join(small.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.band") == F.col("s.band")))
@@ -137,23 +145,22 @@ def mix_sources(
             F.pmod(F.xxhash64("id", "size", F.lit("block")), F.col("blocks")).alias("block_no"), unit.alias("unit"),
         )
     )
-    blocks = strata.agg(F.max("blocks")).first()[0] or 0
     columns = [*per_source, F.col("one.row.id").alias("id"), F.col("one.size").alias("size")]
-    decided = []
-    while True:
-        keys = [*per_source, "band", "block_no"] if blocks else per_source
-        settled = _settle(units, keys)
-        decided.append(settled.select(*per_source, F.explode("decided").alias("one")).select(*columns, "one.extra"))
-        if not blocks:
-            break
-        blocks = 0 if blocks == 1 else -(-blocks // BLOCK)
-        next_block = F.floor(F.col("block_no") / BLOCK)
-        units = settled.select(*per_source, "band", next_block.alias("block_no"), F.col("held").alias("unit"))
-    last = settled.select(*per_source, F.col("held").alias("one"))
-    drawn = (_chance(F.col("one.row")) < F.col("one.chance")).cast("int")
-    mix = last.select(*columns, drawn.alias("extra"))
-    for rows in decided:
-        mix = mix.unionByName(rows)
+    drawn = (_chance(F.col("one.row")) < F.col("one.chance")).cast("int").alias("extra")
+    # Documents without words change no total, so each is drawn by itself.
+    mix = units.where("unit.size = 0").select(*per_source, F.col("unit").alias("one")).select(*columns, drawn)
+    units = units.where("unit.size > 0")
+    waiting = units.where("block_no = 0").select(*per_source, "unit")
+    units = units.where("block_no > 0")
+    blocks = strata.agg(F.max("blocks")).first()[0] or 0
+    while blocks > 1:
+        settled = _settle(units, [*per_source, "band", "block_no"])
+        mix = mix.unionByName(_decided(settled, per_source).select(*columns, "one.extra"))
+        blocks = -(-blocks // BLOCK)
+        units = settled.select(*per_source, "band", F.floor(F.col("block_no") / BLOCK).alias("block_no"), F.col("held").alias("unit"))
+    settled = _settle(waiting.unionByName(units.select(*per_source, "unit")), per_source)
+    mix = mix.unionByName(_decided(settled, per_source).select(*columns, "one.extra"))
+    mix = mix.unionByName(settled.select(*per_source, F.col("held").alias("one")).select(*columns, drawn))
     return mix.select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.llm import decontaminate, licences, line_dedup, mixing, near_duplicates, sharding, toxicity
-from cinelake.llm.licence_texts import MIT
+from cinelake.llm.licence_texts import BSD_3_CLAUSE, ISC, MIT
 
 SCHEMA = "doc_id long, text string, source string, shard string, row string"
 
@@ -104,10 +104,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert {r[5] for r in rows} <= {0, 1, 2}
 
 
-def test_toxicity_is_learnt_from_toxic_examples_alone(spark):
-    # "grumblefoot" stands for an insult; all texts are invented for this test.
+def test_long_documents_do_not_upset_the_mix(spark):
+    draw = random.Random(4)
+    docs = _frame(spark, ["w " * int(draw.lognormvariate(3.5, 1.5)) for _ in range(1500)] + ["long " * n for n in (3000, 4001, 4002, 9000)])
+    by_source = {r.source: r for r in mixing.mix_sources(docs).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"), F.sum("size").alias("words"), F.max("source_size").alias("said")
+    ).collect()}
+    assert len(by_source) == 4
+    for row in by_source.values():
+        assert row.words == row.said and abs(row.taken - row.target) <= 0.005 * row.target
+
+
+@pytest.mark.parametrize("insult", ["grumblefoot", "gib"])
+def test_toxicity_is_learnt_from_toxic_examples_alone(spark, insult):
+    # The made-up words stand for insults; all texts are invented for this test.
     draw = random.Random(2)
-    texts = [" ".join(draw.choices([f"plain{chr(97 + i)}" for i in range(20)], k=30) + ["grumblefoot"] * (i % 5 == 0)) for i in range(400)]
+    texts = [" ".join(draw.choices([f"plain{chr(97 + i)}" for i in range(20)], k=30) + [insult] * (i % 5 == 0)) for i in range(400)]
     docs = _frame(spark, [*texts, None, ""])
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
     scores = {r.row.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels)).collect()}
@@ -122,6 +134,21 @@ def test_licence_copies_are_recognised(spark):
     assert rows[1].notices == ["LicenseRef-all-rights-reserved"]
 
 
+def test_lines_about_the_owner_do_not_hide_a_licence(spark):
+    # Invented owners.
+    texts = [
+        "Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + BSD_3_CLAUSE,
+        "MIT License\n\nCopyright (c) The Authors\n\n" + MIT,
+        "Copyright Jane Doe\n\n" + MIT,
+        "/*\n * Copyright (C) Someone.\n * All Rights Reserved.\n *\n" + ISC.replace("above\ncopyright", "above copyright"),
+        "All rights reserved.",
+        "Copyright 2020 Someone\nAll rights reserved.",
+    ]
+    rows = licences.find_licences(_frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == ["BSD-3-Clause", "MIT", "MIT", "ISC", "LicenseRef-all-rights-reserved", None]
+    assert rows[0].notices == rows[5].notices == ["LicenseRef-all-rights-reserved"]
+
+
 @pytest.mark.skipif(not Path("/usr/share/common-licenses/MPL-2.0").exists(), reason="needs the system's licence texts")
 def test_full_texts_of_long_licences_are_recognised(spark):
     names = ["Apache-2.0", "GPL-2", "GPL-3", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "GFDL-1.3"]

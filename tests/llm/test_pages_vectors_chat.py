@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import io
+import zlib
 
 import numpy as np
 
@@ -23,6 +25,25 @@ def test_archives_round_trip(spark):
         assert got[i] == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
 
 
+def test_every_record_is_a_gzip_member(spark):
+    # Made-up pages; the long one makes a record of over 16 MiB.
+    html = ["<p>one</p>", "x" * (17 << 20), None, "é\0"]
+    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string").coalesce(1)
+    path = scratch_path(spark, "test-members")
+    web_archives.write_archives(pages, path)
+    content = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect())
+    members = []
+    while content:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(content))
+        assert member.eof
+        content = member.unused_data
+    records = [m for m in members if m]
+    assert len(records) == 4 and len(members) == 5
+    assert sorted(len(list(web_archives.parse_records(io.BytesIO(m)))) for m in records) == [1] * 4
+    assert {r.page_id: r.payload_bytes for r in web_archives.read_archives(spark, path).collect()} == {0: 10, 1: 17 << 20, 2: 0, 3: 3}
+
+
 def test_neighbours_match_brute_force(spark):
     made = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(made)] + [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8), (303, [])]
