@@ -8,7 +8,7 @@ leaves one of them decided and the other with what remains.  Documents are paire
 within blocks of similar size; each block leaves one undecided document, and these
 meet again in blocks of blocks, a reduction tree that ends with one pool per source.
 One block of every size waits for that pool, which goes from long to short documents,
-so the last draw is about a short one.  A source's total thus misses its target by
+so the last one, which is rounded, is short.  A source's total thus misses its target by
 about one short document, however many documents it has.
 
 Everything is a DataFrame expression.  Random numbers are hashes of the documents
@@ -160,7 +160,9 @@ def mix_sources(
         units = settled.select(*per_source, "band", F.floor(F.col("block_no") / BLOCK).alias("block_no"), F.col("held").alias("unit"))
     settled = _settle(waiting.unionByName(units.select(*per_source, "unit")), per_source)
     mix = mix.unionByName(_decided(settled, per_source).select(*columns, "one.extra"))
-    mix = mix.unionByName(settled.select(*per_source, F.col("held").alias("one")).select(*columns, drawn))
+    # Rounding each source's last document, not drawing it, halves the most that a total can miss.
+    last = settled.select(*per_source, F.col("held").alias("one"))
+    mix = mix.unionByName(last.select(*columns, (F.col("one.chance") >= 0.5).cast("int").alias("extra")))
     return mix.select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
     )
