@@ -32,10 +32,11 @@ EQUIVALENT_SPELLINGS = [
 ]
 RIGHTS_LINE = r"(?im)^[ \t*#/;-]*all rights reserved\W*?$"
 # A copyright line has a year or a sign, or stands alone between empty lines.  Other lines that
-# begin with the word are part of a sentence that was wrapped there.
+# begin with the word are part of a sentence that was wrapped there.  Both forms are tried at the
+# starts of lines only.
 COPYRIGHT_LINE = (
-    r"(?im)^[\s*#/;-]*((copyright|\(c\)|©)[^\n]*[0-9]{4}[^\n]*|(copyright[ \t]*(\(c\)|©)|©)[^\n]*)$"
-    r"|(?<=\A|\n[ \t\r*#/;-]{0,9}\n)[ \t*#/;-]*copyright[^\n]*(?=\s*\z|\n[ \t\r*#/;-]*\n)"
+    r"(?im)^[ \t\r\f*#/;-]*((copyright|\(c\)|©)[^\n]*[0-9]{4}[^\n]*|(copyright[ \t]*(\(c\)|©)|©)[^\n]*)$"
+    r"|^(?<=\A|\n[ \t\r*#/;-]{0,9}\n)[ \t*#/;-]*copyright[^\n]*(?=\s*\z|\n[ \t\r*#/;-]*\n)"
 )
 
 
