@@ -5,7 +5,8 @@ found in enough documents are indexed by shard: a minimal perfect hash function
 numbers a shard's hashes from 0 without storing them, and arrays under those
 numbers hold a fingerprint, the count of documents and the document that keeps the
 line.  That takes about 26 bytes a line.  The documents' hashes stream past their
-shard's arrays; no task ever holds more than one shard and one batch.
+shard's arrays; no task ever holds more than one shard and one batch.  A shard with
+a line found everywhere has copies of its arrays, among which its lines are spread.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
 # Repeated lines per shard, about 5 MB of arrays.
 SHARD_LINES = 200_000
+# Lines that one copy of a shard's arrays looks up, about 50 MB of hashes.
+PROBED_LINES = 2_000_000
 
 
 def line_hash(line: bytes, min_characters: int = MIN_CHARACTERS) -> bytes | None:
@@ -122,7 +126,8 @@ def _prober(min_documents: int):
         shard = None
         for batch in batches:
             shards = batch.column("shard").to_numpy()
-            starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] - 1)) if len(shards) else []
+            first = pc.is_valid(batch.column("levels")).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(first | (np.diff(shards, prepend=shards[:1] - 1) != 0)) if len(shards) else []
             for start, end in zip(starts, [*starts[1:], len(shards)]):
                 part = batch.slice(start, end - start)
                 if part.column("levels")[0].is_valid:
@@ -171,6 +176,7 @@ def drop_repeated_lines(
     min_documents: int = MIN_DOCUMENTS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    probed_lines: int = PROBED_LINES,
 ) -> DataFrame:
     """Remove long lines held by ``min_documents`` or more, except in the largest id.
 
@@ -191,8 +197,15 @@ def drop_repeated_lines(
     shards = max(-(-repeated.count() // SHARD_LINES), int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod("high", F.lit(shards)).cast("int").alias("shard")
     index = stored(repeated.withColumn("shard", shard).groupBy("shard").applyInArrow(_build_shard, INDEX_COLUMNS), "line-index")
-    probes = index.unionByName(lines.select(shard, "id", "high", "low"), allowMissingColumns=True)
-    in_order = probes.repartition("shard").sortWithinPartitions("shard", F.col("levels").isNull())
+    # One row per shard with a line in many documents; there are fewer of them than shards.
+    busy = repeated.groupBy(shard).agg(F.ceil(F.sum("n_docs") / probed_lines).cast("int").alias("copies")).where("copies > 1")
+    busy = F.broadcast(stored(busy, "busy-shards"))
+    copies = F.coalesce("copies", F.lit(1))
+    arrays = index.join(busy, "shard", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("copies")
+    spread = F.pmod(F.xxhash64("id"), copies).cast("int").alias("copy")
+    hashes = lines.select(shard, "id", "high", "low").join(busy, "shard", "left").select("shard", spread, "id", "high", "low")
+    probes = arrays.unionByName(hashes, allowMissingColumns=True)
+    in_order = probes.repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("levels").isNull())
     found = in_order.mapInArrow(_prober(min_documents), "id long, line binary")
 
     per_document = found.groupBy("id").agg(F.collect_list("line").alias("repeated"))

@@ -56,15 +56,32 @@ def test_extended_copies_stay_with_their_original(spark):
     assert {r.id: r.component_id for r in got} == expected
 
 
-def test_repeated_lines_stay_in_the_largest_id(spark):
+@pytest.mark.parametrize("probed_lines", [line_dedup.PROBED_LINES, 2])
+def test_repeated_lines_stay_in_the_largest_id(spark, probed_lines):
     line = "This line is long enough to be compared with others."
     texts = [f"own {i}\n  {line.upper() if i % 2 else line}\t" for i in range(5)] + [None, "", "short\nshort", line + "!"]
-    rows = line_dedup.drop_repeated_lines(_frame(spark, texts)).orderBy("row.doc_id").collect()
+    rows = line_dedup.drop_repeated_lines(_frame(spark, texts), probed_lines=probed_lines).orderBy("row.doc_id").collect()
     assert [r.n_dropped for r in rows] == [1, 1, 1, 1, 0, 0, 0, 0, 0]
     assert rows[0].kept == "own 0" and rows[4].kept == texts[4] and rows[5].kept == ""
     assert [r.n_lines for r in rows] == [2] * 5 + [1, 1, 2, 1]
 
 
+@pytest.mark.parametrize("probed_lines", [line_dedup.PROBED_LINES, 7])
+def test_dropped_lines_match_plain_counts(spark, probed_lines):
+    draw = random.Random(6)
+    lines = [f"{'A shared line that is long enough to count'[: 36 + i % 8]} {i:03}" for i in range(60)]
+    texts = ["\n".join([lines[0], *draw.choices(lines, k=draw.randrange(9)), "\x0b" + lines[1].upper()]) for _ in range(80)]
+    key = lambda line: line.strip(" \t\n\v\f\r").lower()
+    holders = {}
+    for i, text in enumerate(texts):
+        for k in {key(line) for line in text.split("\n")}:
+            holders.setdefault(k, []).append(i)
+    stays = lambda i, k: len(k) < 40 or len(holders[k]) < 5 or holders[k][-1] == i
+    expected = {i: "\n".join(line for line in text.split("\n") if stays(i, key(line))) for i, text in enumerate(texts)}
+    got = line_dedup.drop_repeated_lines(_frame(spark, texts), probed_lines=probed_lines).collect()
+    assert {r.row.doc_id: r.kept for r in got} == expected
+
+
 def test_perfect_hash_numbers_every_key_once():
     import numpy as np
 
