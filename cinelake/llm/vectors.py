@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.storage import stored
 from cinelake.sources.lake import read_table
 
 NEIGHBOURS = 20
@@ -51,12 +52,12 @@ def pivot_places(vectors: np.ndarray, pivots: np.ndarray, longest: float, kept:
 
 
 def search_block(
-    ids: np.ndarray, vectors: np.ndarray, places: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, query_near: np.ndarray, kept: int, k: int
+    ids: np.ndarray, vectors: np.ndarray, places: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, query_near: np.ndarray, kept: int, k: int, share: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the ids and inner products of its ``k`` nearest in the block."""
     posted = [np.flatnonzero(places[:, p] < kept) for p in range(places.shape[1])]
     posted_places = [places[members, p] for p, members in enumerate(posted)]
-    reranked = max(int(len(ids) * RERANKED_SHARE), RERANKED_LEAST) + 1
+    reranked = max(int(len(ids) * share), RERANKED_LEAST) + 1
     for query_id, query, near in zip(query_ids, queries, query_near):
         found = np.arange(len(ids))
         if reranked < len(ids):
@@ -71,7 +72,7 @@ def search_block(
         yield ids[found][best], scores[best]
 
 
-def _searcher(pivots: np.ndarray, longest: float, kept: int, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable:
+def _searcher(pivots: np.ndarray, longest: float, kept: int, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> Callable:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -92,7 +93,7 @@ def _searcher(pivots: np.ndarray, longest: float, kept: int, query_ids: np.ndarr
         best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))] * len(query_ids)
         for ids, vectors in blocks(batches):
             _, places = pivot_places(vectors, pivots, longest, kept)
-            for i, (found, scores) in enumerate(search_block(ids, vectors, places, query_ids, queries, near, kept, k)):
+            for i, (found, scores) in enumerate(search_block(ids, vectors, places, query_ids, queries, near, kept, k, share)):
                 found, scores = np.concatenate([best[i][0], found]), np.concatenate([best[i][1], scores])
                 order = np.lexsort((found, -scores))[:k]
                 best[i] = found[order], scores[order]
@@ -105,12 +106,21 @@ def _searcher(pivots: np.ndarray, longest: float, kept: int, query_ids: np.ndarr
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, pivots: int = PIVOTS, kept: int = PIVOTS_KEPT, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    pivots: int = PIVOTS,
+    kept: int = PIVOTS_KEPT,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    reranked_share: float = RERANKED_SHARE,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, itself left out.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` in double
     precision; ties go to the smaller id.  With fewer candidates, all are returned.
+    Of each block of vectors, ``reranked_share`` is compared with a query; 1 makes the
+    search exact.  Queries pass through the driver in bounded blocks, one at a time.
 
     Null and zero vectors, those with null or non-finite components, those without an
     id, and those of another length than most pivots take no part.  Repeated rows are
@@ -140,8 +150,10 @@ def nearest_neighbours(
         part = asked.where(F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)) == block).collect()
         query_ids = np.array([row.id for row in part], np.int64)
         query_vectors = np.array([row.vector for row in part], float).reshape(-1, length)
-        search = _searcher(pivot_vectors, longest, min(kept, len(pivot_vectors)), query_ids, query_vectors, k)
+        search = _searcher(pivot_vectors, longest, min(kept, len(pivot_vectors)), query_ids, query_vectors, k, reranked_share)
         rows = members.mapInArrow(search, "query_id long, vec_id long, score double")
+        if blocks > 1:  # else all blocks' queries would wait in the driver
+            rows = stored(rows, "neighbours-found")
         found = rows if found is None else found.unionByName(rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -56,7 +56,7 @@ def test_neighbours_match_brute_force(spark):
         assert [r.vec_id for r in got if r.query_id == q] == np.argsort(-scores)[:5].tolist()
 
 
-def test_long_and_short_vectors_are_found(spark):
+def test_long_and_short_vectors_are_found(spark, monkeypatch):
     draw = np.random.default_rng(4)
     made = draw.normal(size=(4000, 32))
     made *= draw.lognormal(0, 0.6, (4000, 1)) / np.linalg.norm(made, axis=1, keepdims=True)
@@ -66,6 +66,9 @@ def test_long_and_short_vectors_are_found(spark):
     scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
     exact = {(40 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
     assert len(exact & {tuple(r) for r in got}) >= 0.95 * len(exact)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 40)
+    whole = vectors.nearest_neighbours(table, table.where("vec_id % 40 = 0"), reranked_share=1.0)
+    assert {tuple(r) for r in whole.select("query_id", "vec_id").collect()} == exact
 
 
 def test_every_speaker_is_the_assistant_once(spark):
