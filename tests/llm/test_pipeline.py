@@ -1,10 +1,12 @@
 """The stages of the corpus pipeline, on small texts made up for these tests."""
 
 import random
+import time
+from pathlib import Path
 
 import corpus_pipeline
 from cinelake.llm import vectors
-from cinelake.llm.storage import scratch_path
+from cinelake.llm.storage import scratch_path, stored
 from tests.oracle import data_dir
 
 
@@ -35,3 +37,15 @@ def test_no_usable_vectors(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     for rows in (table, table.limit(0)):
         assert vectors.nearest_neighbours(rows, rows).collect() == []
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    local = Path(spark.conf.get("spark.local.dir", "/tmp"))
+    shuffles = lambda: {f for folder in local.glob("blockmgr-*") for f in folder.glob("*/shuffle_*")}
+    before = shuffles()
+    rows = stored(spark.range(1000).repartition(3, "id"), "test-shuffle")
+    for _ in range(50):  # Spark removes them in the background.
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before and rows.count() == 1000
