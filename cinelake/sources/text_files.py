@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import join_dimension
 from cinelake.workspace import new_run
 
+
 def with_file_split(text: DataFrame) -> DataFrame:
     """A text scan's lines with their file path and split offset (batch or stream)."""
     return text.select(
@@ -48,14 +50,18 @@ def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq")
     )
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # The name is cut from the path here, once for each split and not for each line.
     offsets = splits.select(
-        "file_path", "split", "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+        "file_path",
+        "split",
+        "first_seq",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
     )
-    # One row per split: Spark, or adaptive execution from runtime sizes,
-    # broadcasts it when small; no counting pass over the text.
-    numbered = tagged.join(offsets, ["file_path", "split"])
+    # One row per split, so the lines stay where they are read.
+    numbered = join_dimension(tagged, offsets, ["file_path", "split"])
     return numbered.select(
-        F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1).alias("file_name"),
+        "file_name",
         (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
         "line",
     )

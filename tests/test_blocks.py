@@ -122,3 +122,18 @@ def test_text_files_numbered_the_same_for_any_split_size(spark, tmp_path):
     assert [r for r in whole if r[0] == "mr_001_3.txt"][:2] == [("mr_001_3.txt", 1, "7:"), ("mr_001_3.txt", 2, "1000,1,2005-01-01")]
     assert len(parsed) == 3002
     assert sum(1 for r in parsed if r.movie_id == 7) == 3000
+
+
+def test_numbering_text_lines_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "a_1.txt").write_text("1:\n5,3,2004-01-01\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the files had too many lines to guess a small side
+    try:
+        numbered = read_text_lines(spark, str(tmp_path))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(tuple(r) for r in numbered.collect())
+    finally:
+        spark.conf.set(key, previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows == [("a_1.txt", 1, "1:"), ("a_1.txt", 2, "5,3,2004-01-01")]
