@@ -146,16 +146,22 @@ def stream_daily_votes_into(spark: SparkSession, source: str, root: str, checkpo
         if batch_id > 0:
             last_t, before_last, greatest = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/{(batch_id - 1) % 2}").first()
 
-        marks = greatest_earlier_date(rows.groupBy("t").agg(F.max("d").alias("d")))
+        # Each of these is read several times, so it is kept until the batch is done.
+        times = rows.groupBy("t").agg(F.max("d").alias("d")).persist()
+        marks = greatest_earlier_date(times).persist()
         known = F.when(F.col("t") == F.lit(last_t), F.lit(before_last)).otherwise(F.lit(greatest)).cast("long")
         limit = F.greatest("earlier", known) - LATE_AFTER_DAYS * MICROS_PER_DAY
-        tagged = rows.join(marks.select("t", limit.alias("limit")), "t").withColumn("late", F.coalesce(F.col("d") < F.col("limit"), F.lit(False)))
-        tagged.where("late").select(*LAKE_COLUMNS).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-        tagged.groupBy(day_of(F.col("date")).alias("day")).agg(
-            F.count(F.when(~F.col("late"), F.col("rating"))).alias("votes"), F.count_if(F.col("late")).alias("late_rows")
-        ).write.mode("overwrite").parquet(f"{root}/daily/batch_id={batch_id}")
-
-        t, earlier, d = marks.agg(F.max("t"), F.max_by("earlier", "t"), F.max("d")).first()
+        late = F.coalesce(F.col("d") < F.col("limit"), F.lit(False))
+        tagged = rows.join(marks.select("t", limit.alias("limit")), "t").select(*LAKE_COLUMNS, late.alias("late")).persist()
+        try:
+            tagged.where("late").select(*LAKE_COLUMNS).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+            tagged.groupBy(day_of(F.col("date")).alias("day")).agg(
+                F.count(F.when(~F.col("late"), F.col("rating"))).alias("votes"), F.count_if(F.col("late")).alias("late_rows")
+            ).write.mode("overwrite").parquet(f"{root}/daily/batch_id={batch_id}")
+            t, earlier, d = marks.agg(F.max("t"), F.max_by("earlier", "t"), F.max("d")).first()
+        finally:
+            for kept in (tagged, marks, times):
+                kept.unpersist()
         if t is not None:
             before_last = _latest(earlier, before_last if t == last_t else greatest)
             last_t, greatest = t, _latest(d, greatest)

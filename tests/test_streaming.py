@@ -90,6 +90,21 @@ def test_daily_votes_mark_late_rows_exactly(spark):
     assert late_rows == sum(v[1] for v in want.values()) > 0
 
 
+def test_daily_votes_keep_what_they_read_several_times(spark, monkeypatch):
+    run = new_run(spark, "t_stream_daily_kept")
+    land(spark, run.child("in"), ARRIVALS[:1])
+    seen, plain = [], lake_streams.greatest_earlier_date
+
+    def watched(times):
+        seen.append((times, times.is_cached))
+        return plain(times)
+
+    monkeypatch.setattr(lake_streams, "greatest_earlier_date", watched)
+    lake_streams.stream_daily_votes_into(spark, run.child("in/*/*.parquet"), run.child("out"), run.child("ck"))
+    assert seen and all(kept for _, kept in seen)
+    assert not any(times.storageLevel.useMemory or times.storageLevel.useDisk for times, _ in seen)
+
+
 def test_current_ratings_stream_matches_the_batch_winner(spark):
     run = new_run(spark, "t_stream_current")
     src, table = run.child("in"), run.table("current")
