@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.batches import row_and_text, text_slices, with_texts
 from cinelake.llm.storage import documents, stored
 from cinelake.sources.lake import read_table
 
@@ -73,8 +74,11 @@ def _runs(hit: np.ndarray, normal: bytes, text: bytes) -> list[dict[str, int]]:
     ]
 
 
-def _scanner(items: Sequence[tuple[str | None, str | None]], width: int, overlap_type: pa.DataType) -> Callable:
-    """A function for mapInArrow that adds these items' overlaps to each row."""
+def _scanner(items: Sequence[tuple[str | None, str | None]], width: int, overlap_type: pa.DataType, place: int | None = None) -> Callable:
+    """A function for mapInArrow that adds these items' overlaps to each row.
+
+    ``place`` is that of the text in the row, if it has no column of its own.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _windows(items, width)
@@ -83,7 +87,7 @@ def _scanner(items: Sequence[tuple[str | None, str | None]], width: int, overlap
         for words, holders in windows.items():
             automaton.add_word("".join(letters[w] for w in words), (len(words), holders))
         automaton.make_automaton()
-        for batch in batches:
+        for batch in text_slices(with_texts(batches, place)):
             overlaps = []
             for text, before in zip(batch.column("text").to_pylist(), batch.column("overlap").to_pylist()):
                 normal = (text or b"").translate(WORD_BYTES)
@@ -101,9 +105,8 @@ def _scanner(items: Sequence[tuple[str | None, str | None]], width: int, overlap
                         found |= holders
                     runs, n_hit = _runs(hit, normal, text), int(hit.sum())
                 overlaps.append({"n_words": len(words), "n_hit": n_hit, "items": sorted(found), "runs": runs})
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("text"), pa.array(overlaps, overlap_type)], ["row", "text", "overlap"]
-            )
+            text = batch.column("text") if place is None else pa.nulls(batch.num_rows, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), text, pa.array(overlaps, overlap_type)], ["row", "text", "overlap"])
 
     return scan
 
@@ -134,10 +137,8 @@ def find_overlap(
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    row = F.struct(*[F.col(c) for c in (docs.columns if keep is None else keep)])
-    marked = docs.select(
-        row.alias("row"), F.col(text_col).cast("binary").alias("text"), F.lit(None).cast(OVERLAP_TYPE).alias("overlap")
-    )
+    row, text, place = row_and_text(docs, keep, text_col)
+    marked = docs.select(row, text, F.lit(None).cast(OVERLAP_TYPE).alias("overlap"))
     overlap_type = pa.struct(
         [
             ("n_words", pa.int64()),
@@ -150,7 +151,7 @@ def find_overlap(
         if block:
             marked = stored(marked, "benchmark-scan")
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        marked = marked.mapInArrow(_scanner([tuple(x) for x in part], width, overlap_type), marked.schema)
+        marked = marked.mapInArrow(_scanner([tuple(x) for x in part], width, overlap_type, place), marked.schema)
     return marked.select("row", "overlap")
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.batches import row_and_text, text_slices, with_texts
 from cinelake.llm.decontaminate import WORD_BYTES
 from cinelake.llm.storage import documents
 from cinelake.operators.joins import broadcast_if_bounded
@@ -157,13 +158,11 @@ def score_toxicity(
     Returns one row per input row: ``row``, a struct of the ``keep`` columns (all by
     default), and ``score``.  Null and empty texts score as texts without words.
     """
-    rows = docs.select(
-        F.struct(*[F.col(c) for c in (docs.columns if keep is None else keep)]).alias("row"),
-        F.col(text_col).cast("binary").alias("text"),
-    )
+    row, text, place = row_and_text(docs, keep, text_col)
+    rows = docs.select(row, text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(with_texts(batches, place)):
             scores = [model.score(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "score"])
 

@@ -3,10 +3,12 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cinelake.llm import decontaminate, licences, line_dedup, mixing, near_duplicates, sharding, toxicity
+from cinelake.llm.batches import row_and_text
 from cinelake.llm.licence_texts import BSD_3_CLAUSE, ISC, MIT
 
 SCHEMA = "doc_id long, text string, source string, shard string, row string"
@@ -102,6 +104,19 @@ def test_benchmark_passages_are_found_with_offsets(spark, block_bytes):
     assert texts[0][run.start : run.end] == "What is-the NAME of the river that runs through"
 
 
+def test_a_long_batch_is_sent_once_and_scanned_in_slices(spark):
+    docs = _frame(spark, ["one two", None])
+    row, text, place = row_and_text(docs, None, "text")
+    assert [r.text for r in docs.select(row, text).collect()] == [None, None]
+    rows = pa.array([{"doc_id": i, "text": "word " * 1_000_000} for i in range(5)])
+    batch = pa.RecordBatch.from_arrays([rows, pa.nulls(5, pa.binary()), pa.nulls(5)], ["row", "text", "overlap"])
+    overlap_type = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64())])
+    found = list(decontaminate._scanner([("a", "word")], 10, overlap_type, 1)(iter([batch])))
+    assert [b.num_rows for b in found] == [1] * 5
+    assert all(b.column("overlap").to_pylist() == [{"n_words": 1_000_000, "n_hit": 1_000_000}] for b in found)
+    assert place == docs.columns.index("text")
+
+
 def test_shards_are_balanced_and_slots_gapless(spark, texts):
     rows = sharding.assign_shards(_frame(spark, [*texts[:-1]] * 5), shards=4).collect()
     sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
