@@ -33,6 +33,15 @@ def test_upsert_keeps_all_keys_when_the_shuffle_setting_changes(spark):
     assert rows == {i: 2 if i in (3, 400) else 1 for i in range(401)}
 
 
+def test_upsert_shuffles_the_merged_rows_once(spark):
+    rows = spark.createDataFrame([(i % 50, i) for i in range(200)], "id long, version long")
+    best = upsert.bucket_winners(rows, ["id"], ["version"], ["version"], 4)
+    assert best._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = best.withColumn("task", F.spark_partition_id()).groupBy(upsert.BUCKET).agg(F.count_distinct("task").alias("n")).collect()
+    assert [r.n for r in tasks] == [1] * 4
+    assert {r.id: r.version for r in best.collect()} == {i: 150 + i for i in range(50)}
+
+
 def test_upsert_recovers_buckets_lost_in_a_crash(spark, monkeypatch):
     run = new_run(spark, "crash")
     table = run.table("kept")
