@@ -5,7 +5,11 @@ import time
 from pathlib import Path
 
 import corpus_pipeline
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from cinelake.llm import vectors
+from cinelake.llm.batches import SLICE_BYTES
 from cinelake.llm.storage import scratch_path, stored
 from tests.oracle import data_dir
 
@@ -49,3 +53,13 @@ def test_stored_rows_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not shuffles() - before and rows.count() == 1000
+
+
+def test_python_gets_long_texts_in_bounded_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    batches = stored(texts.mapInArrow(sizes, "n long, bytes long"), "test-batches").collect()
+    assert sum(b.n for b in batches) == 3000 and max(b.bytes for b in batches) <= SLICE_BYTES + 20_000
