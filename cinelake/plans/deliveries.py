@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.joins import join_dimension
 from cinelake.sinks.versions import switch_tables
 from cinelake.sources import blocks
+from cinelake.workspace import session_settings
 
 LINES_TABLE = "delivered_lines"
 MANIFEST_TABLE = "file_versions"
@@ -41,7 +42,9 @@ def load_delivery(spark: SparkSession, lines: DataFrame, database: str, lake_roo
     labelled = blocks.label_rating_lines(lines).where(F.col("outcome").isin(blocks.RATING, blocks.REJECT))
     columns = [*blocks.RATING_COLUMNS, "file_name", "line_no", "line", "reason"]
     rows = labelled.select(*columns, F.lit(delivery).alias("delivery"), "outcome")
-    rows.write.mode("append").format("parquet").partitionBy("delivery", "outcome").saveAsTable(stored)
+    # Both outcomes' files stay open at once, so the lines needn't be sorted by outcome.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        rows.write.mode("append").format("parquet").partitionBy("delivery", "outcome").saveAsTable(stored)
 
     path = f"{lake_root.rstrip('/')}/{MANIFEST_TABLE}-{delivery}"
     versions.write.mode("errorifexists").parquet(path)

@@ -137,3 +137,8 @@ def test_numbering_text_lines_does_not_shuffle_them(spark, tmp_path):
         spark.conf.set(key, previous)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert rows == [("a_1.txt", 1, "1:"), ("a_1.txt", 2, "5,3,2004-01-01")]
+
+
+def test_lines_are_sorted_once_for_their_keys(spark):
+    plan = blocks.label_rating_lines(lines_df(spark, ODD))._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan
